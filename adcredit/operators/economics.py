@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adcredit.functions.columns import (
@@ -19,7 +19,11 @@ from adcredit.functions.columns import (
 )
 from adcredit.sources.schemas import UTM
 
-ZERO = F.lit(0).cast("bigint")
+
+
+def zero() -> Column:
+    """A bigint 0, for sums where NULL counts as 0."""
+    return F.lit(0).cast("bigint")
 
 
 def _sources(df: DataFrame, sources: Sequence[str] | None) -> DataFrame:
@@ -68,8 +72,8 @@ def campaign_totals(
             F.sum("visitors_count").alias("visitors_count"),
             F.sum("leads_count").alias("leads_count"),
             F.sum("purchases_count").alias("purchases_count"),
-            F.coalesce(F.sum("total_cost"), ZERO).alias("total_cost"),
-            F.coalesce(F.sum("revenue"), ZERO).alias("revenue"),
+            F.coalesce(F.sum("total_cost"), zero()).alias("total_cost"),
+            F.coalesce(F.sum("revenue"), zero()).alias("revenue"),
         )
         .where(F.col("total_cost") > 0)
     )
@@ -116,7 +120,7 @@ def campaign_scorecard(totals: DataFrame, close_percentile: DataFrame, keys: Seq
     )
     nonzero = F.count(F.when(p90 != 0, F.lit(1))).over(whole)
     return (
-        ranked.withColumn("close_leads_90perc", F.coalesce(p90, ZERO).cast("bigint"))
+        ranked.withColumn("close_leads_90perc", F.coalesce(p90, zero()).cast("bigint"))
         .withColumn(
             "middle_90_perc",
             F.call_function("div", F.sum(p90).over(whole), F.nullif(nonzero, F.lit(0))).cast("bigint"),
@@ -136,8 +140,8 @@ def payback(
         _sources(mart, sources)
         .groupBy(*by)
         .agg(
-            F.coalesce(F.sum("total_cost"), ZERO).alias("total_cost"),
-            F.coalesce(F.sum("revenue"), ZERO).alias("revenue"),
+            F.coalesce(F.sum("total_cost"), zero()).alias("total_cost"),
+            F.coalesce(F.sum("revenue"), zero()).alias("revenue"),
         )
         .where(F.col("total_cost") > 0)
     )
@@ -163,8 +167,8 @@ def running_totals(mart: DataFrame, keys: Sequence[str] = UTM) -> DataFrame:
         mart.where(F.col("visit_date").isNotNull())
         .groupBy("visit_date", *keys)
         .agg(
-            F.coalesce(F.sum("total_cost"), ZERO).alias("day_cost"),
-            F.coalesce(F.sum("revenue"), ZERO).alias("day_revenue"),
+            F.coalesce(F.sum("total_cost"), zero()).alias("day_cost"),
+            F.coalesce(F.sum("revenue"), zero()).alias("day_revenue"),
         )
     )
     to_date = Window.partitionBy(*keys).orderBy("visit_date").rowsBetween(

@@ -3,7 +3,7 @@ campaign scorecard, payback and their time series."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcredit.functions.columns import month_start, week_start
@@ -13,7 +13,11 @@ from adcredit.sources.schemas import UTM
 from adcredit.sources.storage import new_location, store_table
 
 CONTENT_KEYS = UTM + ("utm_content",)
-ZERO = F.lit(0).cast("bigint")
+
+
+def zero() -> Column:
+    """A bigint 0, for sums where NULL counts as 0."""
+    return F.lit(0).cast("bigint")
 
 
 def _scorecard(tables: Tables, combine: str = "distinct", view: DashboardFilter | None = None) -> DataFrame:
@@ -157,8 +161,8 @@ def campaign_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("visitors_count").alias("visitors_count"),
         F.sum("leads_count").alias("leads_count"),
         F.sum("purchases_count").alias("purchases_count"),
-        F.coalesce(F.sum("total_cost"), ZERO).alias("total_cost"),
-        F.coalesce(F.sum("revenue"), ZERO).alias("revenue"),
+        F.coalesce(F.sum("total_cost"), zero()).alias("total_cost"),
+        F.coalesce(F.sum("revenue"), zero()).alias("revenue"),
     )
 
 

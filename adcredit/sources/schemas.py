@@ -4,33 +4,61 @@ Timestamps carry no time zone (``TIMESTAMP_NTZ``) so that calendar days never mo
 with the session time zone.  Money is whole roubles in ``BIGINT``.
 """
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TYPES = {
+    "string": StringType(),
+    "timestamp_ntz": TimestampNTZType(),
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "date": DateType(),
+}
+
+
+def _schema(columns: str) -> StructType:
+    """A nullable StructType from ``"name type, name type, ..."``."""
+    fields = []
+    for item in columns.split(","):
+        name, type_name = item.split()
+        data_type: DataType = _TYPES[type_name]
+        fields.append(StructField(name, data_type, True))
+    return StructType(fields)
+
 
-SESSIONS_SCHEMA = StructType.fromDDL(
-    "visitor_id STRING, visit_date TIMESTAMP_NTZ, source STRING, medium STRING, "
-    "campaign STRING, content STRING"
+SESSIONS_SCHEMA = _schema(
+    "visitor_id string, visit_date timestamp_ntz, source string, medium string, "
+    "campaign string, content string"
 )
 
-LEADS_SCHEMA = StructType.fromDDL(
-    "lead_id STRING, visitor_id STRING, created_at TIMESTAMP_NTZ, amount BIGINT, "
-    "closing_reason STRING, status_id INT"
+LEADS_SCHEMA = _schema(
+    "lead_id string, visitor_id string, created_at timestamp_ntz, amount bigint, "
+    "closing_reason string, status_id int"
 )
 
-ADS_SCHEMA = StructType.fromDDL(
-    "campaign_date TIMESTAMP_NTZ, utm_source STRING, utm_medium STRING, "
-    "utm_campaign STRING, utm_content STRING, daily_spent BIGINT"
+ADS_SCHEMA = _schema(
+    "campaign_date timestamp_ntz, utm_source string, utm_medium string, "
+    "utm_campaign string, utm_content string, daily_spent bigint"
 )
 
-ATTRIBUTION_SCHEMA = StructType.fromDDL(
-    "visitor_id STRING, visit_date TIMESTAMP_NTZ, utm_source STRING, utm_medium STRING, "
-    "utm_campaign STRING, lead_id STRING, created_at TIMESTAMP_NTZ, amount BIGINT, "
-    "closing_reason STRING, status_id INT"
+ATTRIBUTION_SCHEMA = _schema(
+    "visitor_id string, visit_date timestamp_ntz, utm_source string, utm_medium string, "
+    "utm_campaign string, lead_id string, created_at timestamp_ntz, amount bigint, "
+    "closing_reason string, status_id int"
 )
 
-DAILY_MART_SCHEMA = StructType.fromDDL(
-    "visit_date DATE, visitors_count BIGINT, utm_source STRING, utm_medium STRING, "
-    "utm_campaign STRING, total_cost BIGINT, leads_count BIGINT, purchases_count BIGINT, "
-    "revenue BIGINT"
+DAILY_MART_SCHEMA = _schema(
+    "visit_date date, visitors_count bigint, utm_source string, utm_medium string, "
+    "utm_campaign string, total_cost bigint, leads_count bigint, purchases_count bigint, "
+    "revenue bigint"
 )
 
 TABLE_SCHEMAS = {

@@ -6,9 +6,11 @@ visits never supply a lead, so a later click removes a lead an earlier click had
 
 Plan shape (two input shuffles, both on ``visitor_id``):
 
-1. Paid sessions are ranked per visitor, newest first, and only rank 1 is kept.
-   Spark runs the rank-1 limit before and after the shuffle (``WindowGroupLimit``),
-   so a crawler with millions of visits ships one row per input partition.
+1. Paid sessions of known visitors are ranked per visitor, newest first, and only
+   rank 1 is kept.  Spark runs the rank-1 limit before and after the shuffle
+   (``WindowGroupLimit``), so a crawler with millions of visits ships one row per
+   input partition.  Sessions with a NULL visitor id form one more row, found by a
+   distributed top-1.
 2. Leads are joined to the winning visit only (not to every visit), on
    ``visitor_id`` with ``created_at >= visit_date``.  The join output is at most one
    row per lead.
@@ -16,7 +18,8 @@ Plan shape (two input shuffles, both on ``visitor_id``):
    aggregate with a map-side partial step, so a visitor with very many leads is
    reduced before any exchange.
 4. Winners are left-joined to their chosen lead; both sides are already
-   partitioned by ``visitor_id``, so this join adds no exchange.
+   partitioned by ``visitor_id``, so this join adds no exchange, and the winners'
+   shuffle from step 1 is reused rather than repeated.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ from adcredit.functions.columns import is_paid
 SESSION_TAGS = (("source", "utm_source"), ("medium", "utm_medium"), ("campaign", "utm_campaign"))
 CONTENT_TAG = ("content", "utm_content")
 LEAD_COLUMNS = ("lead_id", "created_at", "amount", "closing_reason", "status_id")
+# Lead columns in the order the attribution table holds them.
+ATTRIBUTION_LEAD_ORDER = ("lead_id", "created_at", "amount", "closing_reason", "status_id")
 # Order in which lead ties are broken: earliest, then smallest id, amount, status, reason.
 LEAD_TIE_ORDER = ("created_at", "lead_id", "amount", "status_id", "closing_reason")
 
@@ -46,20 +51,26 @@ def nulls_last_key(*columns: str) -> Column:
     return F.struct(*parts)
 
 
-def winning_sessions(
-    sessions: DataFrame, paid: Column | None = None, with_content: bool = False
-) -> DataFrame:
-    """One row per distinct ``visitor_id`` among paid sessions (NULL ids form one
-    row): the latest visit, a NULL ``visit_date`` counting as latest, ties to the
-    smallest tags in binary order with NULLs last.  Tags are renamed ``utm_*``."""
+def _paid_tagged(sessions: DataFrame, paid: Column | None, with_content: bool) -> DataFrame:
     tags = _tags(with_content)
     rule = is_paid() if paid is None else paid
-    paid_sessions = sessions.where(rule).select(
+    return sessions.where(rule).select(
         "visitor_id", "visit_date", *[F.col(src).alias(dst) for src, dst in tags]
     )
-    newest_first = Window.partitionBy("visitor_id").orderBy(
-        F.desc_nulls_first("visit_date"), *[F.asc_nulls_last(dst) for _, dst in tags]
-    )
+
+
+def _newest_first(with_content: bool) -> list[Column]:
+    return [F.desc_nulls_first("visit_date"), *[F.asc_nulls_last(dst) for _, dst in _tags(with_content)]]
+
+
+def winning_sessions(
+    sessions: DataFrame, paid: Column | None = None, with_content: bool = False
+) -> DataFrame:
+    """One row per non-NULL ``visitor_id`` among paid sessions: the latest visit, a
+    NULL ``visit_date`` counting as latest, ties to the smallest tags in binary
+    order with NULLs last.  Tags are renamed ``utm_*``."""
+    paid_sessions = _paid_tagged(sessions, paid, with_content).where(F.col("visitor_id").isNotNull())
+    newest_first = Window.partitionBy("visitor_id").orderBy(*_newest_first(with_content))
     return (
         paid_sessions.withColumn("click_rank", F.row_number().over(newest_first))
         .where(F.col("click_rank") == 1)
@@ -67,6 +78,14 @@ def winning_sessions(
     )
 
 
+def anonymous_winner(sessions: DataFrame, paid: Column | None = None, with_content: bool = False) -> DataFrame:
+    """The single winning paid session among sessions with a NULL ``visitor_id``
+    (no row if there are none).  A distributed top-1: each partition keeps its best
+    row, so a large NULL-id group never lands in one task."""
+    anonymous = _paid_tagged(sessions, paid, with_content).where(F.col("visitor_id").isNull())
+    return anonymous.orderBy(*_newest_first(with_content)).limit(1)
+
+
 def chosen_leads(winners: DataFrame, leads: DataFrame) -> DataFrame:
     """Per visitor, the smallest eligible lead by ``LEAD_TIE_ORDER`` (NULLs last).
 
@@ -96,25 +115,28 @@ def last_paid_click(
     with_content: bool = False,
 ) -> DataFrame:
     """The attribution table: one row per paid visitor with the winning visit's day
-    and tags and the attached lead (lead columns NULL without one).
+    and tags and the attached lead (lead columns NULL without one).  Paid sessions
+    with a NULL ``visitor_id`` together form one row, which never has a lead.
 
     ``paid`` overrides the paid rule (default: medium present and not ``organic``);
     ``with_content`` adds the creative tag ``utm_content`` to the winner's tags and
     to the tie order.
+
+    Known visitors are ranked once: both uses of ``winning_sessions`` below have the
+    same plan, so Spark reuses its shuffle instead of running it twice.
     """
     winners = winning_sessions(sessions, paid, with_content)
     lead = chosen_leads(winners, leads)
     tag_names = [dst for _, dst in _tags(with_content)]
-    return winners.join(lead, on="visitor_id", how="left").select(
+    columns = ["visitor_id", "visit_date", *tag_names, *ATTRIBUTION_LEAD_ORDER]
+    known = winners.join(lead, on="visitor_id", how="left").select(*columns)
+    anonymous = anonymous_winner(sessions, paid, with_content).select(
         "visitor_id",
         "visit_date",
         *tag_names,
-        "lead_id",
-        "created_at",
-        "amount",
-        "closing_reason",
-        "status_id",
+        *[F.lit(None).cast(lead.schema[c].dataType).alias(c) for c in ATTRIBUTION_LEAD_ORDER],
     )
+    return known.unionByName(anonymous)
 
 
 def top_attributed_visitors(attributed: DataFrame, n: int = 10) -> DataFrame:

@@ -81,4 +81,7 @@ def test_report_plans_stay_in_the_jvm_without_products(tables):
 
 def test_paid_filter_reaches_the_scan(tables):
     text = plan_text(tables.attributed())
-    assert "PushedFilters: [IsNotNull(medium), Not(EqualTo(medium,organic))]" in text
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters:")]
+    assert any("Not(EqualTo(medium,organic))" in line and "IsNotNull(medium)" in line for line in pushed)
+    read_schemas = [line for line in text.splitlines() if line.startswith("ReadSchema:") and "visit_date" in line]
+    assert read_schemas and all("content" not in line for line in read_schemas)

@@ -1,0 +1,362 @@
+"""Per-batch update rules that keep stored reports equal to their batch versions
+over all rows received so far.
+
+Every maintainer takes one batch of new rows per input table, reads the stored
+partitions the batch touches, recomputes them with the batch operators and
+replaces them in a ``TableStore``.  The stored tables after any batch equal the
+batch job over all rows received so far.
+
+* Attribution state is bucketed by a hash of ``visitor_id``: the current winning
+  paid session and the distinct leads of every visitor.  A batch recomputes the
+  buckets of the visitors it mentions.  Sessions with a NULL visitor id share the
+  ``none`` bucket.
+* Spend state holds per-platform sums per day and UTM triple, partitioned by day;
+  sums merge by addition.
+* The daily funnel and the daily cost mart are partitioned by visit day.  A batch
+  rewrites only the days whose attributed visitors, or whose spend, changed.
+* Traffic state holds row counts per (day, source, medium, visitor), partitioned by
+  day, from which visits, distinct visitors and heavy-visitor alerts follow.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from adcredit.functions.columns import calendar_day, is_paid
+from adcredit.operators.attribution import anonymous_winner, last_paid_click, winning_sessions
+from adcredit.operators.economics import unit_economics
+from adcredit.operators.marts import daily_cost_mart, daily_funnel
+from adcredit.sources.schemas import (
+    ADS_SCHEMA,
+    ATTRIBUTION_SCHEMA,
+    DAILY_MART_SCHEMA,
+    LEADS_SCHEMA,
+    SESSIONS_SCHEMA,
+    UTM,
+)
+from adcredit.streaming.store import NO_PARTITION, Manifest, TableStore, touched_parts
+
+
+def _with(schema: StructType, *extra: StructField) -> StructType:
+    return StructType(list(schema.fields) + list(extra))
+
+
+BUCKET = StructField("bucket", IntegerType(), True)
+FUNNEL_SCHEMA = StructType(
+    [f for f in DAILY_MART_SCHEMA.fields if f.name != "total_cost"]
+)
+PLATFORM_SPEND_SCHEMA = StructType(
+    [
+        StructField("platform", StringType(), True),
+        StructField("campaign_date", DateType(), True),
+        *[StructField(k, StringType(), True) for k in UTM],
+        StructField("total_cost", LongType(), True),
+        StructField("rows", LongType(), True),
+    ]
+)
+SPEND_SCHEMA = StructType(
+    [
+        StructField("campaign_date", DateType(), True),
+        *[StructField(k, StringType(), True) for k in UTM],
+        StructField("total_cost", LongType(), True),
+    ]
+)
+TRAFFIC_SCHEMA = StructType(
+    [
+        StructField("visit_date", DateType(), True),
+        StructField("source", StringType(), True),
+        StructField("medium", StringType(), True),
+        StructField("visitor_id", StringType(), True),
+        StructField("visits", LongType(), True),
+    ]
+)
+ALERT_SCHEMA = StructType(
+    [
+        StructField("visit_date", DateType(), True),
+        StructField("visitor_id", StringType(), True),
+        StructField("visits", LongType(), True),
+    ]
+)
+LEAD_STATE_SCHEMA = _with(
+    LEADS_SCHEMA,
+    StructField("received_batch", LongType(), True),
+    StructField("final", BooleanType(), True),
+    BUCKET,
+)
+VISITS_BY_CHANNEL_SCHEMA = StructType(
+    [
+        StructField("visit_date", DateType(), True),
+        StructField("source", StringType(), True),
+        StructField("medium", StringType(), True),
+        StructField("visits", LongType(), True),
+        StructField("visitors", LongType(), True),
+        StructField("paid", BooleanType(), True),
+    ]
+)
+
+STATE_TABLES = {
+    "winners": (_with(SESSIONS_SCHEMA, BUCKET), "bucket"),
+    "leads": (_with(LEADS_SCHEMA, BUCKET), "bucket"),
+    "attribution": (_with(ATTRIBUTION_SCHEMA, BUCKET), "bucket"),
+    "funnel": (FUNNEL_SCHEMA, "visit_date"),
+    "platform_spend": (PLATFORM_SPEND_SCHEMA, "campaign_date"),
+    "spend": (SPEND_SCHEMA, "campaign_date"),
+    "mart": (DAILY_MART_SCHEMA, "visit_date"),
+    "traffic": (TRAFFIC_SCHEMA, "visit_date"),
+    "visits_by_channel": (VISITS_BY_CHANNEL_SCHEMA, "visit_date"),
+    "alerts": (ALERT_SCHEMA, "visit_date"),
+    "lead_state": (LEAD_STATE_SCHEMA, "bucket"),
+}
+
+
+def visitor_bucket(column: str, buckets: int) -> F.Column:
+    """Hash bucket of a visitor id; NULL ids get NULL (the ``none`` bucket)."""
+    c = F.col(column)
+    return F.when(c.isNotNull(), F.pmod(F.xxhash64(c), F.lit(buckets))).cast("int")
+
+
+class MarketingState:
+    """Stored marketing reports under ``root`` kept current batch by batch.
+
+    ``apply(batch_id, sessions=..., leads=..., ya_ads=..., vk_ads=...)`` merges one
+    batch (any table may be missing or empty).  Batch ids must increase; an id at
+    or below the last committed one is a repeat and changes nothing."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64, heavy_threshold: int = 50):
+        self.spark = spark
+        self.store = TableStore(spark, root, STATE_TABLES)
+        self.buckets = buckets
+        self.heavy_threshold = heavy_threshold
+
+    # -- reading -------------------------------------------------------------------
+
+    def last_batch(self) -> int:
+        return self.store.manifest().batch_id
+
+    def table(self, name: str) -> DataFrame:
+        """The current stored table ``name``."""
+        df = self.store.read(self.store.manifest(), name)
+        drop = [c for c in ("bucket",) if c in df.columns]
+        return df.drop(*drop)
+
+    # -- one batch -----------------------------------------------------------------
+
+    def apply(
+        self,
+        batch_id: int,
+        sessions: DataFrame | None = None,
+        leads: DataFrame | None = None,
+        ya_ads: DataFrame | None = None,
+        vk_ads: DataFrame | None = None,
+    ) -> bool:
+        """Merge one batch; returns False when the batch was already applied."""
+        manifest = self.store.manifest()
+        if batch_id <= manifest.batch_id:
+            return False
+        sessions = sessions if sessions is not None else self._empty(SESSIONS_SCHEMA)
+        leads = leads if leads is not None else self._empty(LEADS_SCHEMA)
+        ya_ads = ya_ads if ya_ads is not None else self._empty(ADS_SCHEMA)
+        vk_ads = vk_ads if vk_ads is not None else self._empty(ADS_SCHEMA)
+        write = self.store.begin(manifest, batch_id)
+        attribution_days = self._attribution(manifest, write, sessions, leads)
+        spend_days = self._spend(manifest, write, ya_ads, vk_ads)
+        self._mart(write, attribution_days, spend_days)
+        self._traffic(manifest, write, sessions)
+        self._lead_state(manifest, write, leads, batch_id)
+        write.commit()
+        return True
+
+    def _empty(self, schema: StructType) -> DataFrame:
+        return self.spark.createDataFrame([], schema)
+
+    def _attribution(self, manifest: Manifest, write, sessions: DataFrame, leads: DataFrame) -> list[str]:
+        """Recompute the visitor buckets the batch mentions; returns the visit days
+        whose funnel may have changed."""
+        paid = sessions.where(is_paid("medium")).withColumn("bucket", visitor_bucket("visitor_id", self.buckets))
+        new_leads = leads.withColumn("bucket", visitor_bucket("visitor_id", self.buckets))
+        mentioned = paid.select("bucket").unionByName(new_leads.select("bucket"))
+        parts = touched_parts(mentioned, "bucket")
+        if not parts:
+            return []
+        old_winners = self.store.read(manifest, "winners", parts)
+        old_leads = self.store.read(manifest, "leads", parts)
+        old_attr = self.store.read(manifest, "attribution", parts)
+        candidates = old_winners.unionByName(paid.select(*old_winners.columns))
+        winners = winning_sessions(candidates.drop("bucket"), with_content=True)
+        anonymous = anonymous_winner(candidates.drop("bucket"), with_content=True)
+        # Back to the session shape, so the state holds one paid session per visitor.
+        renamed = [
+            F.col("visitor_id"), F.col("visit_date"), F.col("utm_source").alias("source"),
+            F.col("utm_medium").alias("medium"), F.col("utm_campaign").alias("campaign"),
+            F.col("utm_content").alias("content"),
+        ]
+        winner_sessions = winners.select(*renamed).unionByName(anonymous.select(*renamed)).withColumn(
+            "bucket", visitor_bucket("visitor_id", self.buckets)
+        ).checkpoint()
+        all_leads = old_leads.unionByName(new_leads.select(*old_leads.columns)).distinct().checkpoint()
+        attribution = last_paid_click(winner_sessions.drop("bucket"), all_leads.drop("bucket")).withColumn(
+            "bucket", visitor_bucket("visitor_id", self.buckets)
+        ).checkpoint()
+        write.replace("winners", winner_sessions, parts)
+        write.replace("leads", all_leads, parts)
+        write.replace("attribution", attribution, parts)
+        # Days whose funnel can change: days of the touched buckets, before and after.
+        days = old_attr.select(calendar_day("visit_date").alias("d")).unionByName(
+            attribution.select(calendar_day("visit_date").alias("d"))
+        )
+        return touched_parts(days, "d")
+
+    def _spend(self, manifest: Manifest, write, ya_ads: DataFrame, vk_ads: DataFrame) -> list[str]:
+        """Add the batch's spend to the per-platform daily sums; returns touched days."""
+        batch = None
+        for name, ads in (("ya_ads", ya_ads), ("vk_ads", vk_ads)):
+            part = ads.groupBy(calendar_day("campaign_date").alias("campaign_date"), *UTM).agg(
+                F.sum("daily_spent").alias("total_cost"), F.count(F.lit(1)).alias("rows")
+            ).withColumn("platform", F.lit(name))
+            batch = part if batch is None else batch.unionByName(part)
+        days = touched_parts(batch, "campaign_date")
+        if not days:
+            return []
+        old = self.store.read(manifest, "platform_spend", days)
+        merged = (
+            old.unionByName(batch.select(*old.columns))
+            .groupBy("platform", "campaign_date", *UTM)
+            .agg(F.sum("total_cost").alias("total_cost"), F.sum("rows").alias("rows"))
+            .checkpoint()
+        )
+        write.replace("platform_spend", merged, days)
+        write.replace("spend", combine_platforms(merged), days)
+        return days
+
+    def _mart(self, write, attribution_days: list[str], spend_days: list[str]) -> None:
+        """Rewrite the funnel and mart of the days whose inputs changed."""
+        if attribution_days:
+            current = self.store.read(self._pending(write), "attribution")
+            day = calendar_day("visit_date")
+            if NO_PARTITION in attribution_days:
+                in_days = day.isNull() | day.isin([d for d in attribution_days if d != NO_PARTITION])
+            else:
+                in_days = day.isin(attribution_days)
+            funnel = daily_funnel(current.where(in_days).drop("bucket")).checkpoint()
+            write.replace("funnel", funnel, attribution_days)
+        days = sorted(set(attribution_days) | set(spend_days))
+        if not days:
+            return
+        pending = self._pending(write)
+        funnel = self.store.read(pending, "funnel", days)
+        spend = self.store.read(pending, "spend", days)
+        write.replace("mart", daily_cost_mart(funnel, spend), days)
+
+    def _pending(self, write) -> Manifest:
+        return Manifest(write.batch_id, write.tables)
+
+    def _traffic(self, manifest: Manifest, write, sessions: DataFrame) -> None:
+        """Add the batch's visits per (day, source, medium, visitor); raise heavy
+        visitor alerts for pairs that reach the threshold in this batch."""
+        batch = sessions.where(F.col("visit_date").isNotNull()).groupBy(
+            calendar_day("visit_date").alias("visit_date"), "source", "medium", "visitor_id"
+        ).agg(F.count(F.lit(1)).alias("visits"))
+        days = touched_parts(batch, "visit_date")
+        if not days:
+            return
+        old = self.store.read(manifest, "traffic", days)
+        merged = (
+            old.unionByName(batch)
+            .groupBy("visit_date", "source", "medium", "visitor_id")
+            .agg(F.sum("visits").alias("visits"))
+            .checkpoint()
+        )
+        write.replace("traffic", merged, days)
+        channels = merged.groupBy("visit_date", "source", "medium").agg(
+            F.sum("visits").alias("visits"), F.count("visitor_id").alias("visitors")
+        ).withColumn("paid", is_paid("medium"))
+        write.replace("visits_by_channel", channels, days)
+        before = _per_visitor_day(old).withColumnRenamed("visits", "before")
+        crossed = (
+            _per_visitor_day(merged)
+            .join(before, ["visit_date", "visitor_id"], "left")
+            .where(
+                (F.col("visits") >= self.heavy_threshold)
+                & (F.coalesce(F.col("before"), F.lit(0)) < self.heavy_threshold)
+            )
+            .select("visit_date", "visitor_id", "visits")
+        )
+        old_alerts = self.store.read(manifest, "alerts", days)
+        # An alert is raised once: later batches never re-raise or change it.
+        write.replace("alerts", old_alerts.unionByName(crossed), days)
+
+    def _lead_state(self, manifest: Manifest, write, leads: DataFrame, batch_id: int) -> None:
+        """Keep one current record per lead id: a closed record (status 142 or 143)
+        replaces an open one; otherwise the later batch wins; within one batch the
+        largest record (amount, then the other columns) wins."""
+        batch = leads.where(F.col("lead_id").isNotNull()).select(
+            *LEADS_SCHEMA.fieldNames(),
+            F.lit(batch_id).cast("long").alias("received_batch"),
+            F.coalesce(F.col("status_id").isin(142, 143), F.lit(False)).alias("final"),
+            visitor_bucket("lead_id", self.buckets).alias("bucket"),
+        )
+        parts = touched_parts(batch, "bucket")
+        if not parts:
+            return
+        old = self.store.read(manifest, "lead_state", parts)
+        others = [c for c in LEAD_STATE_SCHEMA.fieldNames() if c != "lead_id"]
+        best = F.max(
+            F.struct(
+                F.col("final").alias("final_key"),
+                F.col("received_batch").alias("batch_key"),
+                F.col("amount").isNotNull().alias("has_amount"),
+                F.col("amount").alias("amount_key"),
+                *[F.col(c) for c in others],
+            )
+        )
+        current = (
+            old.unionByName(batch)
+            .groupBy("lead_id")
+            .agg(best.alias("best"))
+            .select("lead_id", *[F.col(f"best.{c}").alias(c) for c in others])
+        )
+        write.replace("lead_state", current, parts)
+
+    def heavy_visitor_alerts(self) -> DataFrame:
+        """Raised (day, visitor) alerts with the visitor's current count that day."""
+        manifest = self.store.manifest()
+        alerts = self.store.read(manifest, "alerts").select("visit_date", "visitor_id")
+        totals = _per_visitor_day(self.store.read(manifest, "traffic"))
+        return alerts.join(totals, ["visit_date", "visitor_id"], "inner")
+
+    def lead_current_state(self) -> DataFrame:
+        """The current record of every lead id."""
+        return self.table("lead_state").select(*LEADS_SCHEMA.fieldNames())
+
+
+def _per_visitor_day(traffic: DataFrame) -> DataFrame:
+    return (
+        traffic.where(F.col("visitor_id").isNotNull())
+        .groupBy("visit_date", "visitor_id")
+        .agg(F.sum("visits").alias("visits"))
+    )
+
+
+def combine_platforms(platform_spend: DataFrame) -> DataFrame:
+    """Daily spend per triple from per-platform sums, equal platform totals merged
+    (as ``daily_ad_spend`` with ``combine="distinct"``)."""
+    grouped = platform_spend.groupBy("campaign_date", *UTM).agg(
+        F.collect_set(F.struct("platform", "total_cost")).alias("platforms")
+    )
+    costs = F.array_distinct(F.transform("platforms", lambda p: p["total_cost"]))
+    return grouped.select("campaign_date", *UTM, F.explode(costs).alias("total_cost"))
+
+
+def live_source_unit_economics(state: MarketingState) -> DataFrame:
+    """Source unit economics of the currently stored daily mart."""
+    return unit_economics(state.table("mart"))

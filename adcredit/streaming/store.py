@@ -1,0 +1,154 @@
+"""Stored tables that a sequence of input batches keeps current.
+
+Each table is partitioned by one column (a visitor hash bucket or a day).  A batch
+replaces only the partitions it touches: their new contents are written into a
+fresh folder for that batch, and a manifest naming the current folder of every
+partition is then written as the batch's commit.  Readers follow the latest
+manifest, so
+
+* a stop at any point loses nothing: an uncommitted batch is invisible and is
+  simply run again;
+* a batch delivered again is recognised by its id and skipped;
+* partitions the batch does not touch keep their files untouched.
+
+Nothing is ever overwritten or deleted; folders of abandoned attempts can be
+removed by housekeeping outside the job.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+NO_PARTITION = "none"
+PART = "_part"
+
+
+def partition_value(column: str) -> F.Column:
+    """Partition value as text; NULL becomes ``none``."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(NO_PARTITION))
+
+
+@dataclass
+class Manifest:
+    """The committed state: last applied batch id and, per table, partition ->
+    folder."""
+
+    batch_id: int = -1
+    tables: dict[str, dict[str, str]] = field(default_factory=dict)
+
+    def to_json(self) -> str:
+        return json.dumps({"batch_id": self.batch_id, "tables": self.tables}, sort_keys=True)
+
+    @staticmethod
+    def from_json(text: str) -> "Manifest":
+        data = json.loads(text)
+        return Manifest(int(data["batch_id"]), {k: dict(v) for k, v in data["tables"].items()})
+
+
+class TableStore:
+    """Partition-replacing stored tables under ``root`` with per-batch manifests."""
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, tuple[StructType, str]]):
+        """``schemas`` maps table name -> (schema, partition column)."""
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schemas = schemas
+        self._latest: Manifest | None = None
+
+    def _manifest_root(self) -> str:
+        return f"{self.root}/_manifests"
+
+    def manifest(self) -> Manifest:
+        """The latest committed manifest (empty before the first batch).  Read from
+        storage once per store object, then kept current by this object's commits."""
+        if self._latest is None:
+            self._latest = self._read_manifest()
+        return self._latest
+
+    def _read_manifest(self) -> Manifest:
+        path = self._manifest_root()
+        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(jvm_path):
+            return Manifest()
+        latest = (
+            self.spark.read.schema("batch_id bigint, manifest string")
+            .json(path)
+            .orderBy(F.desc("batch_id"))
+            .limit(1)
+            .collect()
+        )
+        return Manifest.from_json(latest[0]["manifest"]) if latest else Manifest()
+
+    def read(self, manifest: Manifest, name: str, parts: list[str] | None = None) -> DataFrame:
+        """Current rows of table ``name`` (only partitions ``parts`` when given)."""
+        schema, _ = self.schemas[name]
+        folders = manifest.tables.get(name, {})
+        wanted = folders if parts is None else {p: folders[p] for p in parts if p in folders}
+        if not wanted:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*sorted(wanted.values()))
+
+    def begin(self, manifest: Manifest, batch_id: int) -> "BatchWrite":
+        return BatchWrite(self, manifest, batch_id)
+
+
+class BatchWrite:
+    """The writes of one batch attempt, made visible together by ``commit``."""
+
+    def __init__(self, store: TableStore, manifest: Manifest, batch_id: int):
+        self.store = store
+        self.batch_id = batch_id
+        self.attempt = uuid.uuid4().hex
+        self.tables = {name: dict(parts) for name, parts in manifest.tables.items()}
+
+    def replace(self, name: str, df: DataFrame, parts: list[str]) -> None:
+        """Make ``df`` the new contents of partitions ``parts`` of table ``name``.
+
+        Rows of ``df`` outside ``parts`` are not allowed; a listed partition with no
+        rows becomes empty."""
+        schema, column = self.store.schemas[name]
+        folder = f"{self.store.root}/{name}/batch={self.batch_id}/attempt={self.attempt}"
+        out = df.select(*[F.col(f.name) for f in schema.fields]).withColumn(PART, partition_value(column))
+        out.write.mode("errorifexists").partitionBy(PART).parquet(folder)
+        current = self.tables.setdefault(name, {})
+        written = set(self._written_parts(folder))
+        escape = self.store.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+        for p in parts:
+            if p in written:
+                current[p] = f"{folder}/{PART}={escape(p)}"
+            else:
+                current.pop(p, None)
+
+    def _written_parts(self, folder: str) -> list[str]:
+        jvm = self.store.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(self.store.spark._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        prefix = f"{PART}="
+        names = [status.getPath().getName() for status in fs.listStatus(path)]
+        unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+        return [unescape(n[len(prefix):]) for n in names if n.startswith(prefix)]
+
+    def commit(self) -> Manifest:
+        manifest = Manifest(self.batch_id, self.tables)
+        row = [(self.batch_id, manifest.to_json())]
+        target = f"{self.store._manifest_root()}/batch={self.batch_id}-{self.attempt}"
+        self.store.spark.createDataFrame(row, "batch_id bigint, manifest string").coalesce(1).write.mode(
+            "errorifexists"
+        ).json(target)
+        self.store._latest = manifest
+        return manifest
+
+
+def touched_parts(df: DataFrame, column: str) -> list[str]:
+    """Distinct partition values present in ``df`` (a small, bounded list: one
+    entry per bucket or day)."""
+    return [r[0] for r in df.select(partition_value(column)).distinct().collect()]

@@ -1,0 +1,85 @@
+"""Structured Streaming entry: the raw tables as file streams, merged into one
+tagged stream and applied batch by batch to a ``MarketingState``.
+
+Each micro-batch is handed to ``MarketingState.apply`` through ``foreachBatch``
+with the micro-batch id.  Progress lives in two places that agree: the streaming
+checkpoint records which files were read, and the state's manifest records which
+batch ids were applied, so a batch replayed after a restart is skipped and
+nothing is lost or counted twice.  No row is dropped for lateness: nothing here
+uses a watermark, because every report is recomputed from stored state."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from adcredit.sources.schemas import TABLE_SCHEMAS
+from adcredit.streaming.maintainers import MarketingState
+
+
+def _wide_schema(names: list[str]) -> StructType:
+    fields: dict[str, StructField] = {}
+    for name in names:
+        for f in TABLE_SCHEMAS[name].fields:
+            fields.setdefault(f.name, f)
+    return StructType(list(fields.values()))
+
+
+def table_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+    """New Parquet files of ``table`` arriving in ``folder``, read in arrival order
+    with the declared schema."""
+    return (
+        spark.readStream.schema(TABLE_SCHEMAS[table])
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .parquet(folder)
+    )
+
+
+def tagged_stream(streams: dict[str, DataFrame]) -> DataFrame:
+    """One stream holding the rows of several table streams, with a ``table`` column
+    naming each row's table and NULL in the other tables' columns."""
+    wide = _wide_schema(list(streams))
+    out = None
+    for name, stream in streams.items():
+        present = set(stream.columns)
+        part = stream.select(
+            F.lit(name).alias("table"),
+            *[
+                (F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+                for f in wide.fields
+            ],
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def apply_tagged_batch(state: MarketingState, batch: DataFrame, batch_id: int) -> None:
+    """Split one tagged micro-batch by table and merge it into ``state``."""
+    if batch_id <= state.last_batch():
+        return
+    batch = batch.persist()
+    try:
+        present = {r["table"] for r in batch.select("table").distinct().collect()}
+        parts = {
+            name: batch.where(F.col("table") == name).select(*TABLE_SCHEMAS[name].fieldNames())
+            for name in TABLE_SCHEMAS
+            if name in present
+        }
+        state.apply(batch_id, **parts)
+    finally:
+        batch.unpersist()
+
+
+def run_until_caught_up(stream: DataFrame, state: MarketingState, checkpoint: str) -> None:
+    """Process everything the sources hold now, in micro-batches, then stop.  Run
+    again later (or with a continuous trigger) to pick up new files."""
+    query = (
+        stream.writeStream.foreachBatch(lambda df, batch_id: apply_tagged_batch(state, df, batch_id))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()

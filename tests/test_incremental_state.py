@@ -1,0 +1,80 @@
+"""The stored state kept current batch by batch equals the batch jobs over all
+rows received, whatever the split and order of the batches, across restarts and
+repeated batches."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import functions as F
+
+from adcredit.operators.attribution import last_paid_click
+from adcredit.operators.marts import daily_cost_mart, daily_funnel
+from adcredit.operators.spend import daily_ad_spend
+from adcredit.streaming.maintainers import MarketingState
+from tests.fixtures import LEADS, SESSIONS, VK_ADS, YA_ADS, frames
+
+
+def rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
+
+
+def split(items, pieces):
+    return [items[i::pieces] for i in range(pieces)]
+
+
+def test_batches_in_any_order_with_restart_and_repeat(spark):
+    root = tempfile.mkdtemp(prefix="adcredit-state-")
+    # Late rows: the newest sessions and leads arrive first.
+    parts = list(zip(split(SESSIONS[::-1], 3), split(LEADS[::-1], 3), split(YA_ADS, 3), split(VK_ADS, 3)))
+    state = MarketingState(spark, root, buckets=4)
+    f0 = frames(spark, *parts[0])
+    assert state.apply(0, **f0)
+    f1 = frames(spark, *parts[1])
+    assert state.apply(1, **f1)
+    restarted = MarketingState(spark, root, buckets=4)
+    assert restarted.last_batch() == 1
+    assert not restarted.apply(1, **f1)
+    assert restarted.apply(2, **frames(spark, *parts[2]))
+
+    full = frames(spark)
+    attributed = last_paid_click(full["sessions"], full["leads"])
+    assert rows(restarted.table("attribution")) == rows(attributed)
+    funnel = daily_funnel(attributed)
+    assert rows(restarted.table("funnel").select(*funnel.columns)) == rows(funnel)
+    spend = daily_ad_spend(full["ya_ads"], full["vk_ads"])
+    assert rows(restarted.table("spend")) == rows(spend)
+    assert rows(restarted.table("mart")) == rows(daily_cost_mart(funnel, spend))
+
+
+def test_heavy_alerts_are_raised_once_with_final_counts(spark):
+    root = tempfile.mkdtemp(prefix="adcredit-alerts-")
+    state = MarketingState(spark, root, buckets=2, heavy_threshold=3)
+    visit = ("bot", None, "yandex", "cpc", "a", None)
+    import datetime as dt
+
+    def visits(n, hour0):
+        return [(visit[0], dt.datetime(2024, 3, 1, hour0 + i), *visit[2:]) for i in range(n)]
+
+    state.apply(0, sessions=frames(spark, sessions=visits(2, 0))["sessions"])
+    assert state.heavy_visitor_alerts().count() == 0
+    state.apply(1, sessions=frames(spark, sessions=visits(2, 5))["sessions"])
+    state.apply(2, sessions=frames(spark, sessions=visits(1, 10))["sessions"])
+    alerts = state.heavy_visitor_alerts().collect()
+    assert [(a.visitor_id, a.visits) for a in alerts] == [("bot", 5)]
+    assert state.table("alerts").count() == 1
+
+
+def test_lead_current_state_prefers_closed_records(spark):
+    root = tempfile.mkdtemp(prefix="adcredit-leads-")
+    state = MarketingState(spark, root, buckets=2)
+    import datetime as dt
+
+    when = dt.datetime(2024, 3, 1)
+    # Invented CRM records: an open snapshot, then the closed deal, then a stale repeat.
+    state.apply(0, leads=frames(spark, leads=[("7", "v", when, 100, None, 1)])["leads"])
+    state.apply(1, leads=frames(spark, leads=[("7", "v", when, 900, "won", 142)])["leads"])
+    state.apply(2, leads=frames(spark, leads=[("7", "v", when, 100, None, 1)])["leads"])
+    current = state.lead_current_state().collect()
+    assert [(r.lead_id, r.status_id, r.amount) for r in current] == [("7", 142, 900)]
+    assert state.lead_current_state().where(F.col("lead_id") == "7").count() == 1

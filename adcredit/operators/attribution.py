@@ -34,6 +34,13 @@ CONTENT_TAG = ("content", "utm_content")
 LEAD_COLUMNS = ("lead_id", "created_at", "amount", "closing_reason", "status_id")
 # Lead columns in the order the attribution table holds them.
 ATTRIBUTION_LEAD_ORDER = ("lead_id", "created_at", "amount", "closing_reason", "status_id")
+LEAD_TYPES = {
+    "lead_id": "string",
+    "created_at": "timestamp_ntz",
+    "amount": "bigint",
+    "closing_reason": "string",
+    "status_id": "int",
+}
 # Order in which lead ties are broken: earliest, then smallest id, amount, status, reason.
 LEAD_TIE_ORDER = ("created_at", "lead_id", "amount", "status_id", "closing_reason")
 
@@ -69,13 +76,11 @@ def winning_sessions(
     """One row per non-NULL ``visitor_id`` among paid sessions: the latest visit, a
     NULL ``visit_date`` counting as latest, ties to the smallest tags in binary
     order with NULLs last.  Tags are renamed ``utm_*``."""
+    tags = [dst for _, dst in _tags(with_content)]
     paid_sessions = _paid_tagged(sessions, paid, with_content).where(F.col("visitor_id").isNotNull())
     newest_first = Window.partitionBy("visitor_id").orderBy(*_newest_first(with_content))
-    return (
-        paid_sessions.withColumn("click_rank", F.row_number().over(newest_first))
-        .where(F.col("click_rank") == 1)
-        .drop("click_rank")
-    )
+    ranked = paid_sessions.select("*", F.row_number().over(newest_first).alias("click_rank"))
+    return ranked.where(F.col("click_rank") == 1).select("visitor_id", "visit_date", *tags)
 
 
 def anonymous_winner(sessions: DataFrame, paid: Column | None = None, with_content: bool = False) -> DataFrame:
@@ -134,7 +139,7 @@ def last_paid_click(
         "visitor_id",
         "visit_date",
         *tag_names,
-        *[F.lit(None).cast(lead.schema[c].dataType).alias(c) for c in ATTRIBUTION_LEAD_ORDER],
+        *[F.lit(None).cast(LEAD_TYPES[c]).alias(c) for c in ATTRIBUTION_LEAD_ORDER],
     )
     return known.unionByName(anonymous)
 

@@ -84,14 +84,15 @@ def with_profit_rank(totals: DataFrame, keys: Sequence[str] = UTM) -> DataFrame:
     NULLs last) and zero-guarded cpu, cpl, cppu and roi."""
     keys = list(keys)
     net = F.col("revenue") - F.col("total_cost")
-    by_profit = Window.orderBy(F.desc_nulls_last("net_profit"), *[F.asc_nulls_last(k) for k in keys])
-    return (
-        totals.withColumn("net_profit", net)
-        .withColumn("place", F.row_number().over(by_profit).cast("bigint"))
-        .withColumn("cpu", zero_guarded_ratio("total_cost", "visitors_count"))
-        .withColumn("cpl", zero_guarded_ratio("total_cost", "leads_count"))
-        .withColumn("cppu", zero_guarded_ratio("total_cost", "purchases_count"))
-        .withColumn("roi", zero_guarded_ratio("net_profit", "total_cost", 100))
+    by_profit = Window.orderBy(F.desc_nulls_last(net), *[F.asc_nulls_last(k) for k in keys])
+    return totals.select(
+        "*",
+        net.alias("net_profit"),
+        F.row_number().over(by_profit).cast("bigint").alias("place"),
+        zero_guarded_ratio("total_cost", "visitors_count").alias("cpu"),
+        zero_guarded_ratio("total_cost", "leads_count").alias("cpl"),
+        zero_guarded_ratio("total_cost", "purchases_count").alias("cppu"),
+        zero_guarded_ratio(net, "total_cost", 100).alias("roi"),
     )
 
 
@@ -110,24 +111,19 @@ def campaign_scorecard(totals: DataFrame, close_percentile: DataFrame, keys: Seq
     keys = list(keys)
     whole = Window.partitionBy()
     p90 = F.col("close_leads_90perc_raw")
-    ranked = with_profit_rank(
-        totals.join(
-            close_percentile.withColumnRenamed("close_leads_90perc", "close_leads_90perc_raw"),
-            on=keys,
-            how="left",
-        ),
-        keys,
+    joined = totals.join(
+        close_percentile.withColumnRenamed("close_leads_90perc", "close_leads_90perc_raw"),
+        on=keys,
+        how="left",
     )
     nonzero = F.count(F.when(p90 != 0, F.lit(1))).over(whole)
-    return (
-        ranked.withColumn("close_leads_90perc", F.coalesce(p90, zero()).cast("bigint"))
-        .withColumn(
-            "middle_90_perc",
-            F.call_function("div", F.sum(p90).over(whole), F.nullif(nonzero, F.lit(0))).cast("bigint"),
-        )
-        .select(*SCORECARD_COLUMNS)
-        .orderBy("place")
-    )
+    middle = F.call_function("div", F.sum(p90).over(whole), F.nullif(nonzero, F.lit(0))).cast("bigint")
+    ranked = with_profit_rank(joined, keys)
+    return ranked.select(
+        *[c for c in SCORECARD_COLUMNS if c not in ("close_leads_90perc", "middle_90_perc")],
+        F.coalesce(p90, zero()).cast("bigint").alias("close_leads_90perc"),
+        middle.alias("middle_90_perc"),
+    ).select(*SCORECARD_COLUMNS).orderBy("place")
 
 
 def payback(

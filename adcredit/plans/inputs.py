@@ -46,21 +46,41 @@ class Tables:
     def vk_ads(self) -> DataFrame:
         return self._get("vk_ads")
 
+    def _derived(self, key: tuple, build) -> DataFrame:
+        # One DataFrame per derived relation, so a job that reads it twice gets one
+        # plan, and Spark reuses its shuffles.
+        if key not in self._cache:
+            self._cache[key] = build()
+        return self._cache[key]
+
     def attributed(self, paid: Column | None = None, with_content: bool = False) -> DataFrame:
         """The last paid click attribution table."""
-        return last_paid_click(self.sessions, self.leads, paid=paid, with_content=with_content)
+        if paid is not None:
+            return last_paid_click(self.sessions, self.leads, paid=paid, with_content=with_content)
+        return self._derived(
+            ("attributed", with_content),
+            lambda: last_paid_click(self.sessions, self.leads, with_content=with_content),
+        )
 
     def spend(self, combine: str = "distinct", keys=UTM) -> DataFrame:
         """Daily spend of both platforms per day and ``keys``."""
-        return daily_ad_spend(self.ya_ads, self.vk_ads, keys=keys, combine=combine)
+        return self._derived(
+            ("spend", combine, tuple(keys)),
+            lambda: daily_ad_spend(self.ya_ads, self.vk_ads, keys=keys, combine=combine),
+        )
 
     def funnel(self, keys=UTM) -> DataFrame:
         with_content = "utm_content" in keys
-        return daily_funnel(self.attributed(with_content=with_content), keys=keys)
+        return self._derived(
+            ("funnel", tuple(keys)), lambda: daily_funnel(self.attributed(with_content=with_content), keys=keys)
+        )
 
     def mart(self, combine: str = "distinct", keys=UTM) -> DataFrame:
         """The daily cost mart (funnel with same-day spend)."""
-        return daily_cost_mart(self.funnel(keys), self.spend(combine, keys), keys=keys)
+        return self._derived(
+            ("mart", combine, tuple(keys)),
+            lambda: daily_cost_mart(self.funnel(keys), self.spend(combine, keys), keys=keys),
+        )
 
 
 @dataclass(frozen=True)

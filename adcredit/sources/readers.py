@@ -55,10 +55,10 @@ def read_table(
     """Read one table stored under ``location`` with its declared schema."""
     schema = schema or TABLE_SCHEMAS[table]
     path = _location(location, table, fmt)
-    # Footer-only schema read: no data is scanned here.
-    stored = spark.read.format(fmt).load(path).schema
-    check_schema(stored, schema, table)
-    return spark.read.format(fmt).schema(schema).load(path)
+    # One listing; the stored schema comes from file footers, no data is scanned.
+    stored = spark.read.format(fmt).load(path)
+    check_schema(stored.schema, schema, table)
+    return stored.select(*schema.fieldNames())
 
 
 def read_sessions(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:

@@ -17,6 +17,7 @@ from adcredit.functions.columns import (
     exact_ratio,
     zero_guarded_ratio,
 )
+from adcredit.functions.ranking import global_row_number
 from adcredit.sources.schemas import UTM
 
 
@@ -81,19 +82,21 @@ def campaign_totals(
 
 def with_profit_rank(totals: DataFrame, keys: Sequence[str] = UTM) -> DataFrame:
     """Adds ``net_profit``, ``place`` (1 = most profitable, ties by tags ascending,
-    NULLs last) and zero-guarded cpu, cpl, cppu and roi."""
+    NULLs last) and zero-guarded cpu, cpl, cppu and roi.
+
+    The rank is a distributed global row number, so it does not gather all
+    campaigns (or creatives, whose number grows with the data) into one task."""
     keys = list(keys)
     net = F.col("revenue") - F.col("total_cost")
-    by_profit = Window.orderBy(F.desc_nulls_last(net), *[F.asc_nulls_last(k) for k in keys])
-    return totals.select(
+    with_ratios = totals.select(
         "*",
         net.alias("net_profit"),
-        F.row_number().over(by_profit).cast("bigint").alias("place"),
         zero_guarded_ratio("total_cost", "visitors_count").alias("cpu"),
         zero_guarded_ratio("total_cost", "leads_count").alias("cpl"),
         zero_guarded_ratio("total_cost", "purchases_count").alias("cppu"),
         zero_guarded_ratio(net, "total_cost", 100).alias("roi"),
     )
+    return global_row_number(with_ratios, [("net_profit", True), *[(k, False) for k in keys]], "place")
 
 
 SCORECARD_COLUMNS = (
@@ -107,23 +110,29 @@ def campaign_scorecard(totals: DataFrame, close_percentile: DataFrame, keys: Seq
     """Campaign totals with rank, ratios, the campaign's 90th-percentile days to
     purchase (0 without purchases) and ``middle_90_perc``: the sum of the
     percentiles over the count of non-zero ones, truncated, NULL if none is
-    non-zero.  Sorted by ``place``."""
+    non-zero.  Sorted by ``place``.
+
+    ``middle_90_perc`` comes from one scalar subquery (a distributed aggregate run
+    once), not from windows over the whole table."""
     keys = list(keys)
-    whole = Window.partitionBy()
     p90 = F.col("close_leads_90perc_raw")
     joined = totals.join(
         close_percentile.withColumnRenamed("close_leads_90perc", "close_leads_90perc_raw"),
         on=keys,
         how="left",
     )
-    nonzero = F.count(F.when(p90 != 0, F.lit(1))).over(whole)
-    middle = F.call_function("div", F.sum(p90).over(whole), F.nullif(nonzero, F.lit(0))).cast("bigint")
+    overall = joined.select(
+        F.struct(
+            F.sum(p90).alias("total"), F.count(F.when(p90 != 0, F.lit(1))).alias("nonzero")
+        )
+    ).scalar()
+    middle = F.call_function("div", overall["total"], F.nullif(overall["nonzero"], F.lit(0))).cast("bigint")
     ranked = with_profit_rank(joined, keys)
     return ranked.select(
         *[c for c in SCORECARD_COLUMNS if c not in ("close_leads_90perc", "middle_90_perc")],
         F.coalesce(p90, zero()).cast("bigint").alias("close_leads_90perc"),
         middle.alias("middle_90_perc"),
-    ).select(*SCORECARD_COLUMNS).orderBy("place")
+    ).orderBy("place")
 
 
 def payback(

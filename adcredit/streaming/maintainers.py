@@ -202,14 +202,14 @@ class MarketingState:
         ]
         winner_sessions = winners.select(*renamed).unionByName(anonymous.select(*renamed)).withColumn(
             "bucket", visitor_bucket("visitor_id", self.buckets)
-        ).checkpoint()
-        all_leads = old_leads.unionByName(new_leads.select(*old_leads.columns)).distinct().checkpoint()
-        attribution = last_paid_click(winner_sessions.drop("bucket"), all_leads.drop("bucket")).withColumn(
+        )
+        all_leads = old_leads.unionByName(new_leads.select(*old_leads.columns)).distinct()
+        stored_winners = write.replace("winners", winner_sessions, parts)
+        stored_leads = write.replace("leads", all_leads, parts)
+        attribution = last_paid_click(stored_winners.drop("bucket"), stored_leads.drop("bucket")).withColumn(
             "bucket", visitor_bucket("visitor_id", self.buckets)
-        ).checkpoint()
-        write.replace("winners", winner_sessions, parts)
-        write.replace("leads", all_leads, parts)
-        write.replace("attribution", attribution, parts)
+        )
+        attribution = write.replace("attribution", attribution, parts)
         # Days whose funnel can change: days of the touched buckets, before and after.
         days = old_attr.select(calendar_day("visit_date").alias("d")).unionByName(
             attribution.select(calendar_day("visit_date").alias("d"))
@@ -232,9 +232,8 @@ class MarketingState:
             old.unionByName(batch.select(*old.columns))
             .groupBy("platform", "campaign_date", *UTM)
             .agg(F.sum("total_cost").alias("total_cost"), F.sum("rows").alias("rows"))
-            .checkpoint()
         )
-        write.replace("platform_spend", merged, days)
+        merged = write.replace("platform_spend", merged, days)
         write.replace("spend", combine_platforms(merged), days)
         return days
 
@@ -247,8 +246,7 @@ class MarketingState:
                 in_days = day.isNull() | day.isin([d for d in attribution_days if d != NO_PARTITION])
             else:
                 in_days = day.isin(attribution_days)
-            funnel = daily_funnel(current.where(in_days).drop("bucket")).checkpoint()
-            write.replace("funnel", funnel, attribution_days)
+            write.replace("funnel", daily_funnel(current.where(in_days).drop("bucket")), attribution_days)
         days = sorted(set(attribution_days) | set(spend_days))
         if not days:
             return
@@ -274,9 +272,8 @@ class MarketingState:
             old.unionByName(batch)
             .groupBy("visit_date", "source", "medium", "visitor_id")
             .agg(F.sum("visits").alias("visits"))
-            .checkpoint()
         )
-        write.replace("traffic", merged, days)
+        merged = write.replace("traffic", merged, days)
         channels = merged.groupBy("visit_date", "source", "medium").agg(
             F.sum("visits").alias("visits"), F.count("visitor_id").alias("visitors")
         ).withColumn("paid", is_paid("medium"))

@@ -108,8 +108,10 @@ class BatchWrite:
         self.attempt = uuid.uuid4().hex
         self.tables = {name: dict(parts) for name, parts in manifest.tables.items()}
 
-    def replace(self, name: str, df: DataFrame, parts: list[str]) -> None:
-        """Make ``df`` the new contents of partitions ``parts`` of table ``name``.
+    def replace(self, name: str, df: DataFrame, parts: list[str]) -> DataFrame:
+        """Make ``df`` the new contents of partitions ``parts`` of table ``name`` and
+        return the written rows, read back from storage (so later steps do not
+        recompute ``df``).
 
         Rows of ``df`` outside ``parts`` are not allowed; a listed partition with no
         rows becomes empty."""
@@ -120,11 +122,16 @@ class BatchWrite:
         current = self.tables.setdefault(name, {})
         written = set(self._written_parts(folder))
         escape = self.store.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+        new_paths = []
         for p in parts:
             if p in written:
                 current[p] = f"{folder}/{PART}={escape(p)}"
+                new_paths.append(current[p])
             else:
                 current.pop(p, None)
+        if not new_paths:
+            return self.store.spark.createDataFrame([], schema)
+        return self.store.spark.read.schema(schema).parquet(*new_paths)
 
     def _written_parts(self, folder: str) -> list[str]:
         jvm = self.store.spark._jvm

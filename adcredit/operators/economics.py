@@ -80,9 +80,12 @@ def campaign_totals(
     )
 
 
-def with_profit_rank(totals: DataFrame, keys: Sequence[str] = UTM) -> DataFrame:
+def with_profit_rank(
+    totals: DataFrame, keys: Sequence[str] = UTM, overall: dict[str, Column] | None = None
+) -> DataFrame:
     """Adds ``net_profit``, ``place`` (1 = most profitable, ties by tags ascending,
-    NULLs last) and zero-guarded cpu, cpl, cppu and roi.
+    NULLs last) and zero-guarded cpu, cpl, cppu and roi; ``overall`` adds
+    whole-table sums or counts under the given names.
 
     The rank is a distributed global row number, so it does not gather all
     campaigns (or creatives, whose number grows with the data) into one task."""
@@ -96,7 +99,9 @@ def with_profit_rank(totals: DataFrame, keys: Sequence[str] = UTM) -> DataFrame:
         zero_guarded_ratio("total_cost", "purchases_count").alias("cppu"),
         zero_guarded_ratio(net, "total_cost", 100).alias("roi"),
     )
-    return global_row_number(with_ratios, [("net_profit", True), *[(k, False) for k in keys]], "place")
+    return global_row_number(
+        with_ratios, [("net_profit", True), *[(k, False) for k in keys]], "place", totals=overall
+    )
 
 
 SCORECARD_COLUMNS = (
@@ -106,14 +111,17 @@ SCORECARD_COLUMNS = (
 )
 
 
-def campaign_scorecard(totals: DataFrame, close_percentile: DataFrame, keys: Sequence[str] = UTM) -> DataFrame:
+def campaign_scorecard(
+    totals: DataFrame, close_percentile: DataFrame, keys: Sequence[str] = UTM, sort: bool = True
+) -> DataFrame:
     """Campaign totals with rank, ratios, the campaign's 90th-percentile days to
     purchase (0 without purchases) and ``middle_90_perc``: the sum of the
     percentiles over the count of non-zero ones, truncated, NULL if none is
-    non-zero.  Sorted by ``place``.
+    non-zero.  Sorted by ``place`` unless ``sort`` is False (for a result that is
+    stored, where file order is not kept anyway).
 
-    ``middle_90_perc`` comes from one scalar subquery (a distributed aggregate run
-    once), not from windows over the whole table."""
+    ``middle_90_perc`` is summed per partition of the distributed rank and added up
+    over the per-partition table, so it needs no pass or window of its own."""
     keys = list(keys)
     p90 = F.col("close_leads_90perc_raw")
     joined = totals.join(
@@ -121,18 +129,17 @@ def campaign_scorecard(totals: DataFrame, close_percentile: DataFrame, keys: Seq
         on=keys,
         how="left",
     )
-    overall = joined.select(
-        F.struct(
-            F.sum(p90).alias("total"), F.count(F.when(p90 != 0, F.lit(1))).alias("nonzero")
-        )
-    ).scalar()
-    middle = F.call_function("div", overall["total"], F.nullif(overall["nonzero"], F.lit(0))).cast("bigint")
-    ranked = with_profit_rank(joined, keys)
-    return ranked.select(
+    overall = {"p90_total": F.sum(p90), "p90_nonzero": F.count(F.when(p90 != 0, F.lit(1)))}
+    ranked = with_profit_rank(joined, keys, overall)
+    middle = F.call_function(
+        "div", F.col("p90_total"), F.nullif(F.col("p90_nonzero"), F.lit(0))
+    ).cast("bigint")
+    card = ranked.select(
         *[c for c in SCORECARD_COLUMNS if c not in ("close_leads_90perc", "middle_90_perc")],
         F.coalesce(p90, zero()).cast("bigint").alias("close_leads_90perc"),
         middle.alias("middle_90_perc"),
-    ).orderBy("place")
+    )
+    return card.orderBy("place") if sort else card
 
 
 def payback(

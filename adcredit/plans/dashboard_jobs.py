@@ -20,7 +20,9 @@ def zero() -> Column:
     return F.lit(0).cast("bigint")
 
 
-def _scorecard(tables: Tables, combine: str = "distinct", view: DashboardFilter | None = None) -> DataFrame:
+def _scorecard(
+    tables: Tables, combine: str = "distinct", view: DashboardFilter | None = None, sort: bool = True
+) -> DataFrame:
     """Scorecard from the mart (spend merged per ``combine``) and the attribution
     table, both optionally under dashboard filters."""
     attributed = tables.attributed()
@@ -30,7 +32,7 @@ def _scorecard(tables: Tables, combine: str = "distinct", view: DashboardFilter
         attributed = view.apply(attributed)
     totals = economics.campaign_totals(mart)
     p90 = timing.lead_close_percentile(timing.conversion_lag(attributed))
-    return economics.campaign_scorecard(totals, p90)
+    return economics.campaign_scorecard(totals, p90, sort=sort)
 
 
 def source_unit_economics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,7 +73,7 @@ def campaign_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def campaign_scorecard(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-campaign totals, unit costs, ROI, profit rank and 90th-percentile days to
     purchase; stored as the campaign dashboard table, returned sorted by place."""
-    card = _scorecard(Tables(spark, tables_dir))
+    card = _scorecard(Tables(spark, tables_dir), sort=False)
     stored = store_table(card, "campaign_scorecard", new_location(spark, "campaign_scorecard", out_dir))
     return stored.orderBy("place")
 
@@ -90,12 +92,12 @@ def filtered_campaign_scorecard(
 
 def top_profitable_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scorecard's ten most profitable campaigns."""
-    return _scorecard(Tables(spark, tables_dir)).where(F.col("place") <= 10).orderBy("place")
+    return _scorecard(Tables(spark, tables_dir), sort=False).where(F.col("place") <= 10).orderBy("place")
 
 
 def loss_making_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scorecard campaigns whose revenue falls short of their cost."""
-    return _scorecard(Tables(spark, tables_dir)).where(F.col("net_profit") < 0).orderBy("place")
+    return _scorecard(Tables(spark, tables_dir), sort=False).where(F.col("net_profit") < 0).orderBy("place")
 
 
 def mean_close_time(spark: SparkSession, tables_dir: str) -> DataFrame:

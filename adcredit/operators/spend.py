@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adcredit.functions.columns import calendar_day
@@ -94,14 +94,14 @@ def spend_platform_conflicts(
 def spend_share_by_source(*platforms: DataFrame) -> DataFrame:
     """Each ``utm_source``'s share of all spend (NULL source its own row).
 
-    The grand total is a window over the small per-source result, not a second
-    pass over the spend rows."""
+    The grand total is a scalar subquery over the per-source sums, so no step
+    gathers rows into one task."""
     union = None
     for ads in platforms:
         part = ads.select("utm_source", "daily_spent")
         union = part if union is None else union.unionByName(part)
     per_source = union.groupBy("utm_source").agg(F.sum("daily_spent").alias("total_cost"))
-    overall = F.sum("total_cost").over(Window.partitionBy())
+    overall = per_source.select(F.sum("total_cost")).scalar()
     return per_source.select(
         "utm_source",
         "total_cost",

@@ -168,24 +168,48 @@ class MarketingState:
         ya_ads = ya_ads if ya_ads is not None else self._empty(ADS_SCHEMA)
         vk_ads = vk_ads if vk_ads is not None else self._empty(ADS_SCHEMA)
         write = self.store.begin(manifest, batch_id)
-        attribution_days = self._attribution(manifest, write, sessions, leads)
-        spend_days = self._spend(manifest, write, ya_ads, vk_ads)
+        touched = self._touched(sessions, leads, ya_ads, vk_ads)
+        attribution_days = self._attribution(manifest, write, sessions, leads, touched["visitor_bucket"])
+        spend_days = self._spend(manifest, write, ya_ads, vk_ads, touched["spend_day"])
         self._mart(write, attribution_days, spend_days)
-        self._traffic(manifest, write, sessions)
-        self._lead_state(manifest, write, leads, batch_id)
+        self._traffic(manifest, write, sessions, touched["visit_day"])
+        self._lead_state(manifest, write, leads, batch_id, touched["lead_bucket"])
         write.commit()
         return True
 
+    def _touched(self, sessions: DataFrame, leads: DataFrame, ya_ads: DataFrame, vk_ads: DataFrame) -> dict:
+        """The partitions one batch touches in each kind of state, found in a single
+        job: visitor buckets of paid sessions and leads, spend days, visit days and
+        lead-id buckets.  The result is small: at most buckets + days entries."""
+        def part(kind: str, df: DataFrame, value: F.Column) -> DataFrame:
+            return df.select(F.lit(kind).alias("kind"), F.coalesce(value.cast("string"), F.lit(NO_PARTITION)).alias("part"))
+
+        pieces = [
+            part("visitor_bucket", sessions.where(is_paid("medium")), visitor_bucket("visitor_id", self.buckets)),
+            part("visitor_bucket", leads, visitor_bucket("visitor_id", self.buckets)),
+            part("spend_day", ya_ads, calendar_day("campaign_date")),
+            part("spend_day", vk_ads, calendar_day("campaign_date")),
+            part("visit_day", sessions.where(F.col("visit_date").isNotNull()), calendar_day("visit_date")),
+            part("lead_bucket", leads.where(F.col("lead_id").isNotNull()), visitor_bucket("lead_id", self.buckets)),
+        ]
+        union = pieces[0]
+        for piece in pieces[1:]:
+            union = union.unionByName(piece)
+        found: dict[str, list[str]] = {"visitor_bucket": [], "spend_day": [], "visit_day": [], "lead_bucket": []}
+        for row in union.distinct().collect():
+            found[row["kind"]].append(row["part"])
+        return found
+
     def _empty(self, schema: StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
-    def _attribution(self, manifest: Manifest, write, sessions: DataFrame, leads: DataFrame) -> list[str]:
+    def _attribution(
+        self, manifest: Manifest, write, sessions: DataFrame, leads: DataFrame, parts: list[str]
+    ) -> list[str]:
         """Recompute the visitor buckets the batch mentions; returns the visit days
         whose funnel may have changed."""
         paid = sessions.where(is_paid("medium")).withColumn("bucket", visitor_bucket("visitor_id", self.buckets))
         new_leads = leads.withColumn("bucket", visitor_bucket("visitor_id", self.buckets))
-        mentioned = paid.select("bucket").unionByName(new_leads.select("bucket"))
-        parts = touched_parts(mentioned, "bucket")
         if not parts:
             return []
         old_winners = self.store.read(manifest, "winners", parts)
@@ -216,7 +240,7 @@ class MarketingState:
         )
         return touched_parts(days, "d")
 
-    def _spend(self, manifest: Manifest, write, ya_ads: DataFrame, vk_ads: DataFrame) -> list[str]:
+    def _spend(self, manifest: Manifest, write, ya_ads: DataFrame, vk_ads: DataFrame, days: list[str]) -> list[str]:
         """Add the batch's spend to the per-platform daily sums; returns touched days."""
         batch = None
         for name, ads in (("ya_ads", ya_ads), ("vk_ads", vk_ads)):
@@ -224,7 +248,6 @@ class MarketingState:
                 F.sum("daily_spent").alias("total_cost"), F.count(F.lit(1)).alias("rows")
             ).withColumn("platform", F.lit(name))
             batch = part if batch is None else batch.unionByName(part)
-        days = touched_parts(batch, "campaign_date")
         if not days:
             return []
         old = self.store.read(manifest, "platform_spend", days)
@@ -258,13 +281,12 @@ class MarketingState:
     def _pending(self, write) -> Manifest:
         return Manifest(write.batch_id, write.tables)
 
-    def _traffic(self, manifest: Manifest, write, sessions: DataFrame) -> None:
+    def _traffic(self, manifest: Manifest, write, sessions: DataFrame, days: list[str]) -> None:
         """Add the batch's visits per (day, source, medium, visitor); raise heavy
         visitor alerts for pairs that reach the threshold in this batch."""
         batch = sessions.where(F.col("visit_date").isNotNull()).groupBy(
             calendar_day("visit_date").alias("visit_date"), "source", "medium", "visitor_id"
         ).agg(F.count(F.lit(1)).alias("visits"))
-        days = touched_parts(batch, "visit_date")
         if not days:
             return
         old = self.store.read(manifest, "traffic", days)
@@ -292,7 +314,7 @@ class MarketingState:
         # An alert is raised once: later batches never re-raise or change it.
         write.replace("alerts", old_alerts.unionByName(crossed), days)
 
-    def _lead_state(self, manifest: Manifest, write, leads: DataFrame, batch_id: int) -> None:
+    def _lead_state(self, manifest: Manifest, write, leads: DataFrame, batch_id: int, parts: list[str]) -> None:
         """Keep one current record per lead id: a closed record (status 142 or 143)
         replaces an open one; otherwise the later batch wins; within one batch the
         largest record (amount, then the other columns) wins."""
@@ -302,7 +324,6 @@ class MarketingState:
             F.coalesce(F.col("status_id").isin(142, 143), F.lit(False)).alias("final"),
             visitor_bucket("lead_id", self.buckets).alias("bucket"),
         )
-        parts = touched_parts(batch, "bucket")
         if not parts:
             return
         old = self.store.read(manifest, "lead_state", parts)

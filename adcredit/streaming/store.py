@@ -118,7 +118,9 @@ class BatchWrite:
         schema, column = self.store.schemas[name]
         folder = f"{self.store.root}/{name}/batch={self.batch_id}/attempt={self.attempt}"
         out = df.select(*[F.col(f.name) for f in schema.fields]).withColumn(PART, partition_value(column))
-        out.write.mode("errorifexists").partitionBy(PART).parquet(folder)
+        # One writer per partition value: one file per partition instead of one per
+        # task and partition.
+        out.repartition(PART).write.mode("errorifexists").partitionBy(PART).parquet(folder)
         current = self.tables.setdefault(name, {})
         written = set(self._written_parts(folder))
         escape = self.store.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName

@@ -130,7 +130,8 @@ class MarketingState:
 
     ``apply(batch_id, sessions=..., leads=..., ya_ads=..., vk_ads=...)`` merges one
     batch (any table may be missing or empty).  Batch ids must increase; an id at
-    or below the last committed one is a repeat and changes nothing."""
+    or below the last committed one is a repeat and changes nothing.  One writer
+    at a time per ``root``: a streaming query or a batch loop, not both at once."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64, heavy_threshold: int = 50):
         self.spark = spark

@@ -17,8 +17,11 @@ RECOMMENDED_CONF = {
     # is worth the extra exchange, because the aggregate after it has a map-side step.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-    # Planned joins are broadcast only below this size; AQE checks the real size.
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # No broadcast from plan-time size estimates (they come from file sizes and can
+    # be far off); adaptive execution broadcasts a join side only after measuring
+    # its shuffle output, below this bound.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.ansi.enabled": "true",

@@ -4,7 +4,6 @@ analyses of time to purchase built on it."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adcredit.functions.columns import is_listed_paid
 from adcredit.operators import attribution as attr

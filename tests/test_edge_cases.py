@@ -8,7 +8,6 @@ import tempfile
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from adcredit.functions.columns import exact_ratio
 from adcredit.operators import attribution, economics, marts, spend, timing, traffic

@@ -13,7 +13,9 @@ batch job over all rows received so far.
 * Spend state holds per-platform sums per day and UTM triple, partitioned by day;
   sums merge by addition.
 * The daily funnel and the daily cost mart are partitioned by visit day.  A batch
-  rewrites only the days whose attributed visitors, or whose spend, changed.
+  rewrites only the days whose attributed rows, or whose spend, changed; a second
+  copy of the attribution table partitioned by visit day lets it rebuild a day's
+  funnel from that day alone.
 * Traffic state holds row counts per (day, source, medium, visitor), partitioned by
   day, from which visits, distinct visitors and heavy-visitor alerts follow.
 """
@@ -108,6 +110,7 @@ STATE_TABLES = {
     "winners": (_with(SESSIONS_SCHEMA, BUCKET), "bucket"),
     "leads": (_with(LEADS_SCHEMA, BUCKET), "bucket"),
     "attribution": (_with(ATTRIBUTION_SCHEMA, BUCKET), "bucket"),
+    "attribution_by_day": (_with(ATTRIBUTION_SCHEMA, BUCKET, StructField("visit_day", DateType(), True)), "visit_day"),
     "funnel": (FUNNEL_SCHEMA, "visit_date"),
     "platform_spend": (PLATFORM_SPEND_SCHEMA, "campaign_date"),
     "spend": (SPEND_SCHEMA, "campaign_date"),
@@ -235,11 +238,26 @@ class MarketingState:
             "bucket", visitor_bucket("visitor_id", self.buckets)
         )
         attribution = write.replace("attribution", attribution, parts)
-        # Days whose funnel can change: days of the touched buckets, before and after.
-        days = old_attr.select(calendar_day("visit_date").alias("d")).unionByName(
-            attribution.select(calendar_day("visit_date").alias("d"))
-        )
-        return touched_parts(days, "d")
+        # Days whose funnel changes: days of rows that differ before and after, in
+        # either direction (a visitor moving days changes both).
+        before = old_attr.select(*attribution.columns)
+        changed = before.exceptAll(attribution).unionByName(attribution.exceptAll(before))
+        days = touched_parts(changed.select(calendar_day("visit_date").alias("d")), "d")
+        if days:
+            self._attribution_by_day(manifest, write, attribution, parts, days)
+        return days
+
+    def _attribution_by_day(
+        self, manifest: Manifest, write, attribution: DataFrame, buckets: list[str], days: list[str]
+    ) -> None:
+        """The attribution table again, partitioned by visit day, so a day's funnel
+        reads only that day.  In each changed day the rows of the touched buckets are
+        swapped for their new rows."""
+        day_part = F.coalesce(calendar_day("visit_date").cast("string"), F.lit(NO_PARTITION))
+        bucket_part = F.coalesce(F.col("bucket").cast("string"), F.lit(NO_PARTITION))
+        kept = self.store.read(manifest, "attribution_by_day", days).where(~bucket_part.isin(buckets))
+        fresh = attribution.where(day_part.isin(days)).withColumn("visit_day", calendar_day("visit_date"))
+        write.replace("attribution_by_day", kept.unionByName(fresh.select(*kept.columns)), days)
 
     def _spend(self, manifest: Manifest, write, ya_ads: DataFrame, vk_ads: DataFrame, days: list[str]) -> list[str]:
         """Add the batch's spend to the per-platform daily sums; returns touched days."""
@@ -264,13 +282,8 @@ class MarketingState:
     def _mart(self, write, attribution_days: list[str], spend_days: list[str]) -> None:
         """Rewrite the funnel and mart of the days whose inputs changed."""
         if attribution_days:
-            current = self.store.read(self._pending(write), "attribution")
-            day = calendar_day("visit_date")
-            if NO_PARTITION in attribution_days:
-                in_days = day.isNull() | day.isin([d for d in attribution_days if d != NO_PARTITION])
-            else:
-                in_days = day.isin(attribution_days)
-            write.replace("funnel", daily_funnel(current.where(in_days).drop("bucket")), attribution_days)
+            changed = self.store.read(self._pending(write), "attribution_by_day", attribution_days)
+            write.replace("funnel", daily_funnel(changed.drop("bucket", "visit_day")), attribution_days)
         days = sorted(set(attribution_days) | set(spend_days))
         if not days:
             return

@@ -85,3 +85,20 @@ def test_paid_filter_reaches_the_scan(tables):
     assert any("Not(EqualTo(medium,organic))" in line and "IsNotNull(medium)" in line for line in pushed)
     read_schemas = [line for line in text.splitlines() if line.startswith("ReadSchema:") and "visit_date" in line]
     assert read_schemas and all("content" not in line for line in read_schemas)
+
+
+def test_attribution_shuffles_sessions_once(tables):
+    attributed = tables.attributed()
+    attributed.collect()
+    plan = attributed._jdf.queryExecution().executedPlan().toString()
+    # Only the adaptive plan as executed, not the initial plan printed after it.
+    final_plan = plan.split("== Initial Plan ==")[0]
+    session_shuffles = [
+        line
+        for line in final_plan.splitlines()
+        if "Exchange hashpartitioning(visitor_id" in line and "Reused" not in line
+    ]
+    assert "ReusedExchange" in final_plan
+    # One shuffle of sessions, reused by the lead join; leads are shuffled once or
+    # broadcast.
+    assert 1 <= len(session_shuffles) <= 2

@@ -12,13 +12,45 @@ from adcredit.functions.columns import AD_PLATFORM_SOURCES
 from adcredit.operators.attribution import last_paid_click
 from adcredit.operators.marts import daily_cost_mart, daily_funnel, filter_report
 from adcredit.operators.spend import daily_ad_spend
-from adcredit.sources.readers import read_table
-from adcredit.sources.schemas import UTM
+from adcredit.sources.readers import read_jdbc_table, read_table
+from adcredit.sources.schemas import TABLE_SCHEMAS, UTM
+
+
+JDBC_PREFIX = "adcredit.jdbc."
+
+
+def _jdbc_table(spark: SparkSession, url: str, name: str) -> DataFrame:
+    """Table ``name`` from the database at ``url``.  Connection options come from
+    session settings ``adcredit.jdbc.<option>`` (user, password, driver, fetchsize,
+    ...); ``adcredit.jdbc.<table>.partitionColumn``, ``.lowerBound``,
+    ``.upperBound`` and ``.numPartitions`` split a table into parallel range
+    reads."""
+    settings = {k: v for k, v in spark.conf.getAll.items() if k.startswith(JDBC_PREFIX)}
+    per_table = f"{JDBC_PREFIX}{name}."
+    options = {
+        k[len(JDBC_PREFIX):]: v
+        for k, v in settings.items()
+        if not any(k.startswith(f"{JDBC_PREFIX}{t}.") for t in TABLE_SCHEMAS)
+    }
+    ranged = {k[len(per_table):]: v for k, v in settings.items() if k.startswith(per_table)}
+    return read_jdbc_table(
+        spark,
+        url,
+        name,
+        TABLE_SCHEMAS[name],
+        ranged.get("partitionColumn"),
+        ranged.get("lowerBound"),
+        ranged.get("upperBound"),
+        int(ranged["numPartitions"]) if "numPartitions" in ranged else None,
+        options,
+    )
 
 
 @dataclass
 class Tables:
-    """Lazily read raw tables under ``location`` (``<location>/<name>.parquet``)."""
+    """Lazily read raw tables under ``location``: a folder holding
+    ``<name>.parquet`` (or another file format), or a ``jdbc:`` URL of a database
+    holding tables of the same names."""
 
     spark: SparkSession
     location: str
@@ -27,7 +59,10 @@ class Tables:
 
     def _get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.location, name, fmt=self.fmt)
+            if self.location.startswith("jdbc:"):
+                self._cache[name] = _jdbc_table(self.spark, self.location, name)
+            else:
+                self._cache[name] = read_table(self.spark, self.location, name, fmt=self.fmt)
         return self._cache[name]
 
     @property

@@ -6,7 +6,9 @@ keys (a distributed sort), numbers the rows inside each partition, and adds the
 number of rows in all earlier partitions.  The per-partition counts have one row
 per partition, a size fixed by the partition count, so they are broadcast safely.
 The keys must give a total order (no two rows equal on all keys) for the
-numbering to be deterministic.
+numbering to be deterministic.  It also survives lost executors: the range bounds
+are fixed once per shuffle, so a recomputed partition gets the same rows, the same
+partition id and the same numbering.
 """
 
 from __future__ import annotations

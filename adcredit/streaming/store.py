@@ -72,19 +72,31 @@ class TableStore:
         return self._latest
 
     def _read_manifest(self) -> Manifest:
-        path = self._manifest_root()
-        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(jvm_path):
+        """The manifest of the highest committed batch.  Only folder names are
+        listed; the single newest complete manifest (one with Spark's ``_SUCCESS``
+        marker) is read, however many batches came before."""
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self._manifest_root())
+        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(path):
             return Manifest()
-        latest = (
-            self.spark.read.schema("batch_id bigint, manifest string")
-            .json(path)
-            .orderBy(F.desc("batch_id"))
-            .limit(1)
-            .collect()
-        )
-        return Manifest.from_json(latest[0]["manifest"]) if latest else Manifest()
+        candidates = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("batch=") and "-" in name:
+                batch = name[len("batch="):].split("-", 1)[0]
+                if batch.lstrip("-").isdigit():
+                    candidates.append((int(batch), status.getPath()))
+        for _, folder in sorted(candidates, key=lambda c: c[0], reverse=True):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+                row = (
+                    self.spark.read.schema("batch_id bigint, manifest string")
+                    .json(folder.toString())
+                    .collect()
+                )
+                if row:
+                    return Manifest.from_json(row[0]["manifest"])
+        return Manifest()
 
     def read(self, manifest: Manifest, name: str, parts: list[str] | None = None) -> DataFrame:
         """Current rows of table ``name`` (only partitions ``parts`` when given)."""

@@ -78,3 +78,22 @@ def test_lead_current_state_prefers_closed_records(spark):
     current = state.lead_current_state().collect()
     assert [(r.lead_id, r.status_id, r.amount) for r in current] == [("7", 142, 900)]
     assert state.lead_current_state().where(F.col("lead_id") == "7").count() == 1
+
+
+def test_unfinished_commit_is_ignored(spark):
+    import os
+
+    root = tempfile.mkdtemp(prefix="adcredit-commit-")
+    state = MarketingState(spark, root, buckets=2)
+    state.apply(0, **frames(spark, SESSIONS[:4], LEADS[:2], YA_ADS[:1], VK_ADS[:1]))
+    # A commit that stopped halfway: a manifest folder for batch 1 without its
+    # success marker.
+    broken = os.path.join(root, "_manifests", "batch=1-unfinished")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-00000.json"), "w", encoding="utf-8") as handle:
+        handle.write('{"batch_id": 1, "manifest": "{}"}\n')
+    reopened = MarketingState(spark, root, buckets=2)
+    assert reopened.last_batch() == 0
+    assert reopened.apply(1, **frames(spark, SESSIONS[4:], LEADS[2:], YA_ADS[1:], VK_ADS[1:]))
+    full = frames(spark)
+    assert rows(reopened.table("attribution")) == rows(last_paid_click(full["sessions"], full["leads"]))

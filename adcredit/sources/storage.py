@@ -36,8 +36,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         )
     local = tempfile.mkdtemp(prefix="adcredit-checkpoint-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set(CHECKPOINT_KEY, local)
-    return local
+    return spark.sparkContext.getCheckpointDir() or local
 
 
 def output_root(spark: SparkSession) -> str:

@@ -212,3 +212,13 @@ def test_reader_rejects_a_wrong_column_type(spark):
     )
     with pytest.raises(SchemaMismatchError):
         read_table(spark, folder, "leads")
+
+
+def test_tables_stored_as_folders_are_read(spark):
+    folder = tempfile.mkdtemp()
+    f = frames(spark)
+    for name, df in f.items():
+        df.repartition(3).write.parquet(os.path.join(folder, name))
+    sessions = read_table(spark, folder, "sessions")
+    assert sessions.count() == f["sessions"].count()
+    assert sessions.schema == SESSIONS_SCHEMA

@@ -1,8 +1,8 @@
 """Data quality checks on the raw tables and on what attribution leaves out.
 
-Column profiles stack a table into (column, value) pairs and aggregate them with a
-map-side combine, instead of one distinct count per column (which Spark would plan
-as an ``Expand`` that copies every row once per column)."""
+Column profiles stack a table into (column, value) pairs and count each pair with
+a map-side combine; NULL, blank and distinct counts of every column then come from
+that single aggregation, and repeated values collapse before the shuffle."""
 
 from __future__ import annotations
 

@@ -2,13 +2,13 @@
 
 ``row_number().over(Window.orderBy(...))`` sorts the whole table in a single
 partition.  ``global_row_number`` instead range-partitions the rows by the order
-keys (a distributed sort), numbers the rows inside each partition, and adds the
-number of rows in all earlier partitions.  The per-partition counts have one row
+keys (a distributed sort) and stores them with the number of their slice.  Numbering
+and counting both read the stored rows, so they see the same slices however Spark
+plans either one; a row's number is its place in its slice plus the number of rows
+in all earlier slices.  The per-partition counts have one row
 per partition, a size fixed by the partition count, so they are broadcast safely.
 The keys must give a total order (no two rows equal on all keys) for the
-numbering to be deterministic.  It also survives lost executors: the range bounds
-are fixed once per shuffle, so a recomputed partition gets the same rows, the same
-partition id and the same numbering.
+numbering to be deterministic.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adcredit.sources.storage import store_table
+
 
 def global_row_number(
     df: DataFrame,
@@ -40,7 +42,9 @@ def global_row_number(
         F.col(f"_key{i}").desc_nulls_last() if desc else F.col(f"_key{i}").asc_nulls_last()
         for i, (_, desc) in enumerate(keys)
     ]
-    spread = keyed.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    spread = store_table(
+        keyed.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()), "ranked_slices"
+    )
     numbered = spread.withColumn("_local", F.row_number().over(Window.partitionBy("_slice").orderBy(*order)))
     sizes = spread.groupBy("_slice").agg(
         F.count(F.lit(1)).alias("_rows"), *[agg.alias(total) for total, agg in totals.items()]

@@ -44,3 +44,15 @@ def test_global_row_number_matches_brute_force(spark):
 def test_global_row_number_on_empty_input(spark):
     df = spark.createDataFrame([], "profit int, tag string")
     assert global_row_number(df, [("profit", True), ("tag", False)]).count() == 0
+
+
+def test_places_are_complete_over_many_partitions(spark):
+    # Enough rows for several range slices of uneven size.
+    df = spark.range(400_000).select(F.col("id").alias("tag"), (F.xxhash64("id") % 100_000).alias("profit"))
+    keys = [("profit", True), ("tag", False)]
+    got = global_row_number(df.repartition(16), keys, "place", {"all_profit": F.sum("profit")})
+    plain = df.withColumn("expected", F.row_number().over(Window.orderBy(F.desc("profit"), "tag")))
+    summary = got.join(plain.select("tag", "expected"), "tag").agg(
+        F.count(F.lit(1)), F.min("place"), F.max("place"), F.sum((F.col("place") != F.col("expected")).cast("int"))
+    )
+    assert tuple(summary.first()) == (400_000, 1, 400_000, 0)

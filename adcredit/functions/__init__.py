@@ -10,7 +10,6 @@ from adcredit.functions.columns import (
     is_paid,
     is_listed_paid,
     month_start,
-    ordered,
     week_start,
     zero_guarded_ratio,
 )
@@ -25,7 +24,6 @@ __all__ = [
     "is_paid",
     "is_listed_paid",
     "month_start",
-    "ordered",
     "week_start",
     "zero_guarded_ratio",
 ]

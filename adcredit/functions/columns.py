@@ -96,18 +96,3 @@ def zero_guarded_ratio(
         .otherwise(exact_ratio(numerator, d, scale_by))
         .cast("decimal(20,2)")
     )
-
-
-def ordered(*columns: str | Column, descending: Iterable[str] = ()) -> list[Column]:
-    """Sort keys with an explicit NULL order: ascending keys put NULLs last and
-    descending keys put NULLs last as well (``desc_nulls_last``)."""
-    desc = set(descending)
-    out = []
-    for c in columns:
-        if isinstance(c, Column):
-            out.append(c)
-        elif c in desc:
-            out.append(F.desc_nulls_last(c))
-        else:
-            out.append(F.asc_nulls_last(c))
-    return out

@@ -73,24 +73,17 @@ def _newest_first(with_content: bool) -> list[Column]:
 def winning_sessions(
     sessions: DataFrame, paid: Column | None = None, with_content: bool = False
 ) -> DataFrame:
-    """One row per non-NULL ``visitor_id`` among paid sessions: the latest visit, a
-    NULL ``visit_date`` counting as latest, ties to the smallest tags in binary
-    order with NULLs last.  Tags are renamed ``utm_*``."""
+    """One row per ``visitor_id`` among paid sessions: the latest visit, a NULL ``visit_date``
+    counting as latest, ties to the smallest tags in binary order with NULLs last.  Tags are
+    renamed ``utm_*``.  Sessions with a NULL id form one group; like a crawler's, it is
+    cut to one row per input partition before the shuffle."""
     tags = [dst for _, dst in _tags(with_content)]
-    paid_sessions = _paid_tagged(sessions, paid, with_content).where(F.col("visitor_id").isNotNull())
+    paid_sessions = _paid_tagged(sessions, paid, with_content)
     newest_first = Window.partitionBy("visitor_id").orderBy(*_newest_first(with_content))
     ranked = paid_sessions.select("*", F.row_number().over(newest_first).alias("click_rank"))
     return ranked.where(F.col("click_rank") == 1).select("visitor_id", "visit_date", *tags)
 
 
-def anonymous_winner(sessions: DataFrame, paid: Column | None = None, with_content: bool = False) -> DataFrame:
-    """The single winning paid session among sessions with a NULL ``visitor_id``
-    (no row if there are none).  A distributed top-1: each partition keeps its best
-    row, so a large NULL-id group never lands in one task."""
-    anonymous = _paid_tagged(sessions, paid, with_content).where(F.col("visitor_id").isNull())
-    return anonymous.orderBy(*_newest_first(with_content)).limit(1)
-
-
 def chosen_leads(winners: DataFrame, leads: DataFrame) -> DataFrame:
     """Per visitor, the smallest eligible lead by ``LEAD_TIE_ORDER`` (NULLs last).
 
@@ -127,21 +120,14 @@ def last_paid_click(
     ``with_content`` adds the creative tag ``utm_content`` to the winner's tags and
     to the tie order.
 
-    Known visitors are ranked once: both uses of ``winning_sessions`` below have the
+    Visitors are ranked once: both uses of ``winning_sessions`` below have the
     same plan, so Spark reuses its shuffle instead of running it twice.
     """
     winners = winning_sessions(sessions, paid, with_content)
     lead = chosen_leads(winners, leads)
     tag_names = [dst for _, dst in _tags(with_content)]
     columns = ["visitor_id", "visit_date", *tag_names, *ATTRIBUTION_LEAD_ORDER]
-    known = winners.join(lead, on="visitor_id", how="left").select(*columns)
-    anonymous = anonymous_winner(sessions, paid, with_content).select(
-        "visitor_id",
-        "visit_date",
-        *tag_names,
-        *[F.lit(None).cast(LEAD_TYPES[c]).alias(c) for c in ATTRIBUTION_LEAD_ORDER],
-    )
-    return known.unionByName(anonymous)
+    return winners.join(lead, on="visitor_id", how="left").select(*columns)
 
 
 def top_attributed_visitors(attributed: DataFrame, n: int = 10) -> DataFrame:

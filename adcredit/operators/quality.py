@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from adcredit.functions.columns import is_paid
 
@@ -44,6 +44,9 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         .groupBy("position", "column_name", "is_text", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    # Every column has its row, also in an empty table.
+    names = [(i, f.name, f.name in text, None, 0) for i, f in enumerate(df.schema.fields)]
+    per_value = per_value.union(df.sparkSession.createDataFrame(names, per_value.schema))
     blank = F.col("is_text") & F.col("value").isNotNull() & (strip_blanks(F.col("value")) == "")
     return (
         per_value.groupBy("position", "column_name")
@@ -77,11 +80,14 @@ def ads_quality(tables: dict[str, DataFrame]) -> DataFrame:
     per_row = union.groupBy("table_name", *cols).agg(F.count(F.lit(1)).alias("n"))
     null_tag = F.col("utm_source").isNull() | F.col("utm_medium").isNull() | F.col("utm_campaign").isNull()
     midnight = F.col("campaign_date") == F.to_timestamp_ntz(F.to_date("campaign_date"))
+    # Every platform has its row, also without spend.
+    names = [(name, *[None] * len(cols), 0) for name in tables]
+    per_row = per_row.union(union.sparkSession.createDataFrame(names, StructType([StructField(f.name, f.dataType) for f in per_row.schema])))
     n = F.col("n")
     zero = F.lit(0).cast("bigint")
     return per_row.groupBy("table_name").agg(
         F.sum(n).cast("bigint").alias("rows"),
-        (F.sum(n) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
+        (F.sum(n) - F.count(F.when(n > 0, n))).cast("bigint").alias("repeated_rows"),
         F.coalesce(F.sum(F.when(null_tag, n)), zero).cast("bigint").alias("null_tag_rows"),
         F.coalesce(F.sum(F.when(F.col("daily_spent") == 0, n)), zero).cast("bigint").alias("zero_spend_rows"),
         F.coalesce(F.sum(F.when(F.col("daily_spent") < 0, n)), zero).cast("bigint").alias("negative_spend_rows"),

@@ -24,11 +24,11 @@ def last_paid_click_mart(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def top_attributed_visitors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ten attributed visitors with the largest deals, exported as the
-    attribution report CSV; returns the exported rows in report order."""
+    attribution report CSV; returns the table's rows in report order."""
     tables = Tables(spark, tables_dir)
-    top = attr.top_attributed_visitors(tables.attributed(), 10)
-    path = write_report_csv(top, new_location(spark, "top_attributed_visitors", out_dir), single_file=True)
-    return attr.top_attributed_visitors(read_report_csv(spark, path, ATTRIBUTION_SCHEMA), 10)
+    top = store_table(attr.top_attributed_visitors(tables.attributed(), 10), "top_attributed_rows")
+    write_report_csv(top, new_location(spark, "top_attributed_visitors", out_dir), single_file=True)
+    return attr.top_attributed_visitors(top, 10)
 
 
 def attribution_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from adcredit.functions.columns import AD_PLATFORM_SOURCES
 from adcredit.operators.attribution import last_paid_click
 from adcredit.operators.marts import daily_cost_mart, daily_funnel, filter_report
 from adcredit.operators.spend import daily_ad_spend
-from adcredit.sources.readers import read_jdbc_table, read_table
+from adcredit.sources.readers import day_slices, read_jdbc_table, read_table
 from adcredit.sources.schemas import TABLE_SCHEMAS, UTM
 
 
@@ -21,29 +21,16 @@ JDBC_PREFIX = "adcredit.jdbc."
 
 def _jdbc_table(spark: SparkSession, url: str, name: str) -> DataFrame:
     """Table ``name`` from the database at ``url``.  Connection options come from
-    session settings ``adcredit.jdbc.<option>`` (user, password, driver, fetchsize,
-    ...); ``adcredit.jdbc.<table>.partitionColumn``, ``.lowerBound``,
-    ``.upperBound`` and ``.numPartitions`` split a table into parallel range
-    reads."""
-    settings = {k: v for k, v in spark.conf.getAll.items() if k.startswith(JDBC_PREFIX)}
-    per_table = f"{JDBC_PREFIX}{name}."
-    options = {
-        k[len(JDBC_PREFIX):]: v
-        for k, v in settings.items()
-        if not any(k.startswith(f"{JDBC_PREFIX}{t}.") for t in TABLE_SCHEMAS)
-    }
-    ranged = {k[len(per_table):]: v for k, v in settings.items() if k.startswith(per_table)}
-    return read_jdbc_table(
-        spark,
-        url,
-        name,
-        TABLE_SCHEMAS[name],
-        ranged.get("partitionColumn"),
-        ranged.get("lowerBound"),
-        ranged.get("upperBound"),
-        int(ranged["numPartitions"]) if "numPartitions" in ranged else None,
-        options,
-    )
+    session settings ``adcredit.jdbc.<option>`` (user, password, driver, fetchsize, ...);
+    ``adcredit.jdbc.<table>.dayColumn``, ``.firstDay``, ``.lastDay`` and ``.slices`` cut a
+    table into ranges of days that are read side by side."""
+    settings = {k[len(JDBC_PREFIX):]: v for k, v in spark.conf.getAll.items() if k.startswith(JDBC_PREFIX)}
+    options = {k: v for k, v in settings.items() if k.split(".")[0] not in TABLE_SCHEMAS}
+    slices = None
+    if column := settings.get(f"{name}.dayColumn"):
+        first, last = (date.fromisoformat(settings[f"{name}.{day}"]) for day in ("firstDay", "lastDay"))
+        slices = day_slices(column, first, last, int(settings[f"{name}.slices"]))
+    return read_jdbc_table(spark, url, name, TABLE_SCHEMAS[name], slices, options)
 
 
 @dataclass

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from adcredit.operators import quality
 from adcredit.plans.inputs import Tables
-from adcredit.sources.readers import read_jdbc_table, read_table
 from adcredit.sources.schemas import KEY_COLUMNS, TABLE_SCHEMAS
 from adcredit.sources.storage import new_location, store_table
 
@@ -67,7 +66,7 @@ def ingest_tables(
             null_key = cond if null_key is None else null_key | cond
         per_row = stored.groupBy(*stored.columns).agg(F.count(F.lit(1)).alias("n"))
         report = per_row.agg(
-            F.sum("n").cast("bigint").alias("row_count"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
             F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
             F.coalesce(F.sum(F.when(null_key, F.col("n"))), F.lit(0)).cast("bigint").alias("null_key_rows"),
         ).select(F.lit(name).alias("table_name"), "row_count", "distinct_rows", "null_key_rows")
@@ -76,26 +75,7 @@ def ingest_tables(
 
 
 def marketing_tables_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the four raw tables with their declared schemas (failing on a type
-    mismatch), store them unchanged and report counts."""
-    tables = {name: read_table(spark, tables_dir, name, schema) for name, schema in TABLE_SCHEMAS.items()}
-    return ingest_tables(tables, out_dir)
-
-
-def marketing_tables_ingest_from_database(
-    spark: SparkSession,
-    url: str,
-    properties: dict[str, str] | None = None,
-    partitioning: dict[str, tuple[str, str | int, str | int, int]] | None = None,
-    out_dir: str | None = None,
-) -> DataFrame:
-    """Load the four raw tables from a database over JDBC with their declared
-    schemas, store them unchanged and report counts.
-
-    ``partitioning`` maps a table name to (column, lower bound, upper bound, number
-    of partitions) so that large tables are read by parallel range queries."""
-    tables = {}
-    for name, schema in TABLE_SCHEMAS.items():
-        column, lower, upper, parts = (partitioning or {}).get(name, (None, None, None, None))
-        tables[name] = read_jdbc_table(spark, url, name, schema, column, lower, upper, parts, properties)
-    return ingest_tables(tables, out_dir)
+    """Load the four raw tables, from files or from a ``jdbc:`` location, with their declared
+    schemas (failing on a type mismatch), store them unchanged and report counts."""
+    source = Tables(spark, tables_dir)
+    return ingest_tables({name: getattr(source, name) for name in TABLE_SCHEMAS}, out_dir)

@@ -2,21 +2,5 @@
 WITH paid AS (
     SELECT * FROM sessions WHERE medium IS NOT NULL AND medium <> 'organic'
 ),
-joined AS (
-    SELECT
-        p.visitor_id, p.visit_date, p.source AS utm_source, p.medium AS utm_medium, p.campaign AS utm_campaign, p.content AS utm_content,
-        l.lead_id, l.created_at, l.amount, l.closing_reason, l.status_id,
-        row_number() OVER (
-            PARTITION BY p.visitor_id
-            ORDER BY p.visit_date DESC NULLS FIRST, p.source ASC NULLS LAST, p.medium ASC NULLS LAST, p.campaign ASC NULLS LAST, p.content ASC NULLS LAST,
-                     l.created_at ASC NULLS LAST, l.lead_id ASC NULLS LAST, l.amount ASC NULLS LAST,
-                     l.status_id ASC NULLS LAST, l.closing_reason ASC NULLS LAST
-        ) AS rn
-    FROM paid AS p
-    LEFT JOIN leads AS l ON p.visitor_id = l.visitor_id AND p.visit_date <= l.created_at
-),
-attributed AS (
-    SELECT visitor_id, visit_date, utm_source, utm_medium, utm_campaign, utm_content, lead_id, created_at, amount, closing_reason, status_id
-    FROM joined WHERE rn = 1
-)
+{attribution}
 SELECT * FROM attributed

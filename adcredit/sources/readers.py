@@ -9,6 +9,7 @@ with JDBC the scan is split into parallel range reads on a numeric or date colum
 from __future__ import annotations
 
 import os
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -83,38 +84,34 @@ def read_marketing_tables(
     return {name: read_table(spark, location, name, schema, fmt) for name, schema in TABLE_SCHEMAS.items()}
 
 
+def day_slices(column: str, first: date, last: date, slices: int) -> list[str]:
+    """SQL conditions that cut a table into ``slices`` ranges of days of ``column``.  Each row meets exactly
+    one: the first also takes earlier rows and those without a day, the last all later ones."""
+    days = (last - first).days + 1
+    slices = max(1, min(slices, days))
+    starts = [first + timedelta(days=days * i // slices) for i in range(1, slices)]
+    if not starts:
+        return ["1 = 1"]
+    between = [f"{column} >= '{low}' AND {column} < '{high}'" for low, high in zip(starts, starts[1:])]
+    return [f"({column} < '{starts[0]}' OR {column} IS NULL)", *between, f"{column} >= '{starts[-1]}'"]
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
     table: str,
     schema: StructType | None = None,
-    partition_column: str | None = None,
-    lower_bound: str | int | None = None,
-    upper_bound: str | int | None = None,
-    num_partitions: int | None = None,
+    slices: list[str] | None = None,
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read a raw marketing table from a database over JDBC.
 
-    With ``partition_column`` and bounds, Spark issues ``num_partitions`` range
-    queries in parallel instead of one single-connection scan.  The declared schema
-    is enforced through ``customSchema`` for the column types and then checked.
-    """
+    ``slices`` holds SQL conditions that each row meets exactly once (see ``day_slices``); Spark runs one query
+    per condition, side by side.  The declared schema gives the column types and is then checked."""
     schema = schema or TABLE_SCHEMAS[table]
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    reader = reader.option(
-        "customSchema", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-    )
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    if partition_column is not None:
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", str(lower_bound))
-            .option("upperBound", str(upper_bound))
-            .option("numPartitions", str(num_partitions or spark.sparkContext.defaultParallelism))
-        )
-    df = reader.load()
+    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    options = {**(properties or {}), "customSchema": types}
+    df = spark.read.jdbc(url, table, predicates=slices or ["1 = 1"], properties=options)
     lowered = {f.name.lower(): f.name for f in df.schema.fields}
     df = df.select(*[df[lowered.get(f.name.lower(), f.name)].alias(f.name) for f in schema.fields])
     check_schema(df.schema, schema, table)

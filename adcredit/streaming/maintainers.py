@@ -35,7 +35,7 @@ from pyspark.sql.types import (
 )
 
 from adcredit.functions.columns import calendar_day, is_paid
-from adcredit.operators.attribution import anonymous_winner, last_paid_click, winning_sessions
+from adcredit.operators.attribution import last_paid_click, winning_sessions
 from adcredit.operators.economics import unit_economics
 from adcredit.operators.marts import daily_cost_mart, daily_funnel
 from adcredit.sources.schemas import (
@@ -128,19 +128,28 @@ def visitor_bucket(column: str, buckets: int) -> F.Column:
     return F.when(c.isNotNull(), F.pmod(F.xxhash64(c), F.lit(buckets))).cast("int")
 
 
+STATE_KINDS = ("attribution", "spend", "traffic", "leads")
+
+
 class MarketingState:
     """Stored marketing reports under ``root`` kept current batch by batch.
 
     ``apply(batch_id, sessions=..., leads=..., ya_ads=..., vk_ads=...)`` merges one
     batch (any table may be missing or empty).  Batch ids must increase; an id at
     or below the last committed one is a repeat and changes nothing.  One writer
-    at a time per ``root``: a streaming query or a batch loop, not both at once."""
+    at a time per ``root``: a streaming query or a batch loop, not both at once.
+
+    ``keep`` names the kinds of state to maintain: ``attribution`` (with the funnel and, beside
+    ``spend``, the mart), ``spend``, ``traffic`` and ``leads``."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64, heavy_threshold: int = 50):
+    def __init__(
+        self, spark: SparkSession, root: str, buckets: int = 64, heavy_threshold: int = 50, keep: tuple[str, ...] = STATE_KINDS
+    ):
         self.spark = spark
         self.store = TableStore(spark, root, STATE_TABLES)
         self.buckets = buckets
         self.heavy_threshold = heavy_threshold
+        self.keep = keep
 
     # -- reading -------------------------------------------------------------------
 
@@ -173,11 +182,17 @@ class MarketingState:
         vk_ads = vk_ads if vk_ads is not None else self._empty(ADS_SCHEMA)
         write = self.store.begin(manifest, batch_id)
         touched = self._touched(sessions, leads, ya_ads, vk_ads)
-        attribution_days = self._attribution(manifest, write, sessions, leads, touched["visitor_bucket"])
-        spend_days = self._spend(manifest, write, ya_ads, vk_ads, touched["spend_day"])
-        self._mart(write, attribution_days, spend_days)
-        self._traffic(manifest, write, sessions, touched["visit_day"])
-        self._lead_state(manifest, write, leads, batch_id, touched["lead_bucket"])
+        attribution_days, spend_days = [], []
+        if "attribution" in self.keep:
+            attribution_days = self._attribution(manifest, write, sessions, leads, touched["visitor_bucket"])
+        if "spend" in self.keep:
+            spend_days = self._spend(manifest, write, ya_ads, vk_ads, touched["spend_day"])
+        if "attribution" in self.keep:
+            self._mart(write, attribution_days, spend_days)
+        if "traffic" in self.keep:
+            self._traffic(manifest, write, sessions, touched["visit_day"])
+        if "leads" in self.keep:
+            self._lead_state(manifest, write, leads, batch_id, touched["lead_bucket"])
         write.commit()
         return True
 
@@ -221,14 +236,13 @@ class MarketingState:
         old_attr = self.store.read(manifest, "attribution", parts)
         candidates = old_winners.unionByName(paid.select(*old_winners.columns))
         winners = winning_sessions(candidates.drop("bucket"), with_content=True)
-        anonymous = anonymous_winner(candidates.drop("bucket"), with_content=True)
         # Back to the session shape, so the state holds one paid session per visitor.
         renamed = [
             F.col("visitor_id"), F.col("visit_date"), F.col("utm_source").alias("source"),
             F.col("utm_medium").alias("medium"), F.col("utm_campaign").alias("campaign"),
             F.col("utm_content").alias("content"),
         ]
-        winner_sessions = winners.select(*renamed).unionByName(anonymous.select(*renamed)).withColumn(
+        winner_sessions = winners.select(*renamed).withColumn(
             "bucket", visitor_bucket("visitor_id", self.buckets)
         )
         all_leads = old_leads.unionByName(new_leads.select(*old_leads.columns)).distinct()

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from importlib import resources
+from adcredit.plans import attribution_jobs, dashboard_jobs, incremental_jobs, mart_jobs, quality_jobs, traffic_jobs
 
-from adcredit.plans import attribution_jobs, dashboard_jobs, mart_jobs, quality_jobs, traffic_jobs
-
-MODULES = (attribution_jobs, mart_jobs, dashboard_jobs, traffic_jobs, quality_jobs)
+MODULES = (attribution_jobs, mart_jobs, dashboard_jobs, traffic_jobs, quality_jobs, incremental_jobs)
 
 
 def job(name: str):
@@ -15,8 +13,3 @@ def job(name: str):
         if callable(fn):
             return fn
     raise KeyError(name)
-
-
-def sql_names() -> list[str]:
-    folder = resources.files("adcredit.plans.sql")
-    return sorted(item.name[:-4] for item in folder.iterdir() if item.name.endswith(".sql"))

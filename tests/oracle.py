@@ -6,17 +6,12 @@ import datetime as dt
 import decimal
 import math
 import os
-from importlib import resources
 
 import duckdb
 
 TABLES = ("sessions", "leads", "ya_ads", "vk_ads")
 
 
-def reference_sql(name: str) -> str:
-    return resources.files("adcredit.plans.sql").joinpath(f"{name}.sql").read_text(encoding="utf-8")
-
-
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:

@@ -1,41 +1,24 @@
-"""A ``jdbc:`` location reads every raw table through the JDBC reader with the
-connection options and per-table range reads named in session settings.  The
-database itself is replaced by a stand-in that records the calls."""
+"""Day slices of a database read: every row, with or without a day, meets exactly one."""
 
 from __future__ import annotations
 
-from adcredit.plans import inputs
+from datetime import date, timedelta
 
+import duckdb
+import pytest
 
-def test_jdbc_location_passes_settings(spark, monkeypatch):
-    calls = []
+from adcredit.sources.readers import day_slices
 
-    def fake_reader(spark_, url, table, schema, column, lower, upper, parts, options):
-        calls.append((url, table, column, lower, upper, parts, options))
-        return spark_.createDataFrame([], schema)
 
-    monkeypatch.setattr(inputs, "read_jdbc_table", fake_reader)
-    # Made-up connection settings for the test.
-    settings = {
-        "adcredit.jdbc.user": "analyst",
-        "adcredit.jdbc.fetchsize": "10000",
-        "adcredit.jdbc.sessions.partitionColumn": "visit_date",
-        "adcredit.jdbc.sessions.lowerBound": "2024-03-01",
-        "adcredit.jdbc.sessions.upperBound": "2024-06-01",
-        "adcredit.jdbc.sessions.numPartitions": "64",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        tables = inputs.Tables(spark, "jdbc:postgresql://db.example/marketing")
-        assert tables.attributed().count() == 0
-        by_table = {c[1]: c for c in calls}
-        assert set(by_table) == {"sessions", "leads"}
-        url, _, column, lower, upper, parts, options = by_table["sessions"]
-        assert url == "jdbc:postgresql://db.example/marketing"
-        assert (column, lower, upper, parts) == ("visit_date", "2024-03-01", "2024-06-01", 64)
-        assert options == {"user": "analyst", "fetchsize": "10000"}
-        assert by_table["leads"][2:6] == (None, None, None, None)
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
+@pytest.mark.parametrize("slices", [1, 2, 7, 64, 500])
+def test_day_slices_have_no_gap_and_no_overlap(slices):
+    first, last = date(2024, 3, 1), date(2024, 5, 31)
+    conditions = day_slices("visit_date", first, last, slices)
+    assert len(conditions) == min(slices, 92)
+    con = duckdb.connect()
+    con.execute("CREATE TABLE visits (visit_date TIMESTAMP)")
+    days = [None, *(first + timedelta(days=i, hours=0) for i in range(-3, 96))]
+    con.executemany("INSERT INTO visits VALUES (?)", [[day] for day in days])
+    con.execute("INSERT INTO visits SELECT visit_date + INTERVAL 86399999999 MICROSECOND FROM visits")
+    hits = " + ".join(f"coalesce(({c})::INT, 0)" for c in conditions)
+    assert con.execute(f"SELECT min({hits}), max({hits}) FROM visits").fetchone() == (1, 1)

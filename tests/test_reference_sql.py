@@ -7,20 +7,22 @@ import os
 
 import pytest
 
-from tests.jobs import job, sql_names
-from tests.oracle import assert_same_rows, reference_sql
+from adcredit.plans.sql import names, reference_query
+from tests.jobs import job
+from tests.oracle import assert_same_rows
 
-# Jobs whose result order is part of the contract.
 ORDERED = {"top_attributed_visitors", "top_daily_campaigns"}
+BY_PLACE = {
+    "campaign_scorecard", "campaign_scorecard_summed_spend", "filtered_campaign_scorecard", "top_profitable_campaigns", "content_scorecard",
+}
 
 
-@pytest.mark.parametrize("name", sql_names())
+@pytest.mark.parametrize("name", names())
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, folder, name, out_dir):
+def test_job_matches_reference_sql(spark, data_root, folder, name):
     tables_dir = os.path.join(data_root, folder)
-    fn = job(name)
-    try:
-        result = fn(spark, tables_dir, out_dir=out_dir)
-    except TypeError:
-        result = fn(spark, tables_dir)
-    assert_same_rows(result, tables_dir, reference_sql(name), ordered=name in ORDERED)
+    result = job(name)(spark, tables_dir)
+    assert_same_rows(result, tables_dir, reference_query(name), ordered=name in ORDERED)
+    if name in BY_PLACE:
+        places = [row.place for row in result.select("place").collect()]
+        assert places == sorted(places)

@@ -13,8 +13,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A visitor holding a large share of leads sits in one join partition; splitting it
-    # is worth the extra exchange, because the aggregate after it has a map-side step.
+    # Split skewed join partitions even where that costs another exchange afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     # No broadcast from plan-time size estimates (they come from file sizes and can

@@ -46,6 +46,16 @@ def is_organic(medium: str | Column = "medium") -> Column:
     return m.isNotNull() & (m == F.lit(ORGANIC_MEDIUM))
 
 
+def same_key(left: str | Column, right: str | Column) -> Column:
+    """Equality of two text keys for a join in which one key may hold a large share of the rows.
+
+    The second condition adds nothing to the result.  It makes Spark shuffle both sides for this join alone,
+    rather than keep an earlier window's or aggregate's partitions, and only then can
+    adaptive execution split a heavy key over several tasks."""
+    a, b = _col(left), _col(right)
+    return (a == b) & (F.length(a) == F.length(b))
+
+
 def calendar_day(ts: str | Column) -> Column:
     """Calendar date of a zone-less timestamp."""
     return F.to_date(_col(ts))

@@ -4,21 +4,20 @@ Every visitor is credited to their latest paid visit.  The lead attached to that
 visit is the earliest lead of the same visitor created at or after it; earlier
 visits never supply a lead, so a later click removes a lead an earlier click had.
 
-Plan shape (two input shuffles, both on ``visitor_id``):
+Plan shape:
 
-1. Paid sessions of known visitors are ranked per visitor, newest first, and only
+1. Paid sessions are ranked per visitor, newest first, and only
    rank 1 is kept.  Spark runs the rank-1 limit before and after the shuffle
    (``WindowGroupLimit``), so a crawler with millions of visits ships one row per
-   input partition.  Sessions with a NULL visitor id form one more row, found by a
-   distributed top-1.
+   input partition.  Sessions with a NULL visitor id are ranked as one more visitor.
 2. Leads are joined to the winning visit only (not to every visit), on
    ``visitor_id`` with ``created_at >= visit_date``.  The join output is at most one
-   row per lead.
+   row per lead, and adaptive execution can split it where one visitor has very many leads.
 3. The earliest eligible lead per visitor is a ``min`` over an ordered struct, an
    aggregate with a map-side partial step, so a visitor with very many leads is
    reduced before any exchange.
 4. Winners are left-joined to their chosen lead; both sides are already
-   partitioned by ``visitor_id``, so this join adds no exchange, and the winners'
+   partitioned by ``visitor_id``, so this join adds no exchange, and the sessions'
    shuffle from step 1 is reused rather than repeated.
 """
 
@@ -27,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adcredit.functions.columns import is_paid
+from adcredit.functions.columns import is_paid, same_key
 
 SESSION_TAGS = (("source", "utm_source"), ("medium", "utm_medium"), ("campaign", "utm_campaign"))
 CONTENT_TAG = ("content", "utm_content")
@@ -94,7 +93,7 @@ def chosen_leads(winners: DataFrame, leads: DataFrame) -> DataFrame:
     )
     candidates = leads.select("visitor_id", *LEAD_COLUMNS).join(
         clicks,
-        (F.col("visitor_id") == F.col("click_visitor_id"))
+        same_key("visitor_id", "click_visitor_id")
         & (F.col("created_at") >= F.col("click_date")),
         "inner",
     )

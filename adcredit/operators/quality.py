@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from adcredit.functions.columns import is_paid
+from adcredit.functions.columns import is_paid, same_key
 
 # Java regex: leading or trailing white space, Unicode-aware.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -202,7 +202,7 @@ def unattributed_leads(sessions: DataFrame, leads: DataFrame, attributed: DataFr
     rule = is_paid() if paid is None else paid
     paid_visits = (
         sessions.where(rule & F.col("visitor_id").isNotNull())
-        .groupBy("visitor_id")
+        .groupBy(F.col("visitor_id").alias("paid_visitor"))
         .agg(
             F.min("visit_date").alias("first_paid_dated"),
             F.max("visit_date").alias("last_paid_dated"),
@@ -230,6 +230,6 @@ def unattributed_leads(sessions: DataFrame, leads: DataFrame, attributed: DataFr
         .when(winner_after, F.lit("later_click"))
         .otherwise(F.lit("tie_loser"))
     )
-    return missing.join(paid_visits, on="visitor_id", how="left").select(
+    return missing.join(paid_visits, same_key("visitor_id", "paid_visitor"), "left").select(
         "lead_id", "visitor_id", "created_at", "amount", "closing_reason", "status_id", reason.alias("reason")
     )

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from adcredit.functions.columns import (
     AD_PLATFORM_SOURCES,
     SUCCESS_STATUS,
+    calendar_day,
     day_lag,
     is_paid,
+    same_key,
+    week_start,
 )
 from adcredit.sources.schemas import UTM
 
@@ -176,7 +179,7 @@ def paid_touches_before_lead(
         sessions.where(rule)
         .join(
             buyers,
-            (F.col("visitor_id") == F.col("buyer_id")) & (F.col("visit_date") <= F.col("lead_created")),
+            same_key("visitor_id", "buyer_id") & (F.col("visit_date") <= F.col("lead_created")),
             "inner",
         )
         .select(*sessions.columns, "winner_source")
@@ -186,3 +189,44 @@ def paid_touches_before_lead(
         F.count(F.lit(1)).alias("paid_touches"),
         F.min("visit_date").alias("first_paid_visit"),
     )
+
+
+def lead_to_purchase_funnel_by_week(attributed: DataFrame, success_status: int = SUCCESS_STATUS) -> DataFrame:
+    """Leads, purchases and their ratio per week of the click and tag triple.  A visitor has one row
+    in ``attributed``, so buyers are counted without a distinct step."""
+    counts = (
+        attributed.where(F.col("lead_id").isNotNull())
+        .groupBy(week_start(calendar_day("visit_date")).alias("week_start"), *UTM)
+        .agg(
+            F.count_distinct("lead_id").alias("leads_count"),
+            F.count(F.when(F.col("status_id") == success_status, F.lit(1))).alias("purchases_count"),
+        )
+    )
+    return counts.withColumn("conversion_rate", F.col("purchases_count") / F.col("leads_count"))
+
+
+def sale_closing(lead_history: DataFrame, success_status: int = SUCCESS_STATUS) -> DataFrame:
+    """Leads that the CRM's change log now counts as sold, with the time they were first sold.  The current
+    record is the one written last; of several in the same second, the one with the highest number."""
+    return (
+        lead_history.groupBy("lead_id")
+        .agg(
+            F.max_by("status_id", F.struct("updated_at", "change_id")).alias("current_status"),
+            F.min(F.when(F.col("status_id") == success_status, F.col("updated_at"))).alias("closed_at"),
+        )
+        .where(F.col("current_status") == success_status)
+        .select("lead_id", "closed_at")
+    )
+
+
+def campaign_sale_closing_time(
+    attributed: DataFrame, lead_history: DataFrame, p: float = 0.9, sources: Sequence[str] = AD_PLATFORM_SOURCES
+) -> DataFrame:
+    """Sales per tag triple, and the days from click to sale within which a share ``p`` of them closed."""
+    return (
+        attributed.where(F.col("utm_source").isin(list(sources)))
+        .join(sale_closing(lead_history), "lead_id")
+        .withColumn("lag", day_lag("closed_at", "visit_date"))
+        .groupBy(*UTM)
+        .agg(F.count(F.lit(1)).alias("sales"), percentile_disc("lag", p).alias("close_sales_90perc"))
+    )

@@ -13,10 +13,11 @@ from adcredit.operators.attribution import last_paid_click
 from adcredit.operators.marts import daily_cost_mart, daily_funnel, filter_report
 from adcredit.operators.spend import daily_ad_spend
 from adcredit.sources.readers import day_slices, read_jdbc_table, read_table
-from adcredit.sources.schemas import TABLE_SCHEMAS, UTM
+from adcredit.sources.schemas import LEAD_HISTORY_SCHEMA, TABLE_SCHEMAS, UTM
 
 
 JDBC_PREFIX = "adcredit.jdbc."
+SCHEMAS = TABLE_SCHEMAS | {"lead_history": LEAD_HISTORY_SCHEMA}
 
 
 def _jdbc_table(spark: SparkSession, url: str, name: str) -> DataFrame:
@@ -25,12 +26,12 @@ def _jdbc_table(spark: SparkSession, url: str, name: str) -> DataFrame:
     ``adcredit.jdbc.<table>.dayColumn``, ``.firstDay``, ``.lastDay`` and ``.slices`` cut a
     table into ranges of days that are read side by side."""
     settings = {k[len(JDBC_PREFIX):]: v for k, v in spark.conf.getAll.items() if k.startswith(JDBC_PREFIX)}
-    options = {k: v for k, v in settings.items() if k.split(".")[0] not in TABLE_SCHEMAS}
+    options = {k: v for k, v in settings.items() if k.split(".")[0] not in SCHEMAS}
     slices = None
     if column := settings.get(f"{name}.dayColumn"):
         first, last = (date.fromisoformat(settings[f"{name}.{day}"]) for day in ("firstDay", "lastDay"))
         slices = day_slices(column, first, last, int(settings[f"{name}.slices"]))
-    return read_jdbc_table(spark, url, name, TABLE_SCHEMAS[name], slices, options)
+    return read_jdbc_table(spark, url, name, SCHEMAS[name], slices, options)
 
 
 @dataclass
@@ -49,7 +50,7 @@ class Tables:
             if self.location.startswith("jdbc:"):
                 self._cache[name] = _jdbc_table(self.spark, self.location, name)
             else:
-                self._cache[name] = read_table(self.spark, self.location, name, fmt=self.fmt)
+                self._cache[name] = read_table(self.spark, self.location, name, SCHEMAS[name], self.fmt)
         return self._cache[name]
 
     @property
@@ -60,6 +61,10 @@ class Tables:
     def leads(self) -> DataFrame:
         return self._get("leads")
 
+    @property
+    def lead_history(self) -> DataFrame:
+        return self._get("lead_history")
+
     @property
     def ya_ads(self) -> DataFrame:
         return self._get("ya_ads")

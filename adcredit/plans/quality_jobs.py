@@ -3,6 +3,8 @@ storage."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,3 +81,21 @@ def marketing_tables_ingest(spark: SparkSession, tables_dir: str, out_dir: str |
     schemas (failing on a type mismatch), store them unchanged and report counts."""
     source = Tables(spark, tables_dir)
     return ingest_tables({name: getattr(source, name) for name in TABLE_SCHEMAS}, out_dir)
+
+
+#: The column whose calendar day cuts a table into slices.
+DAY_COLUMNS = {"sessions": "visit_date", "leads": "created_at", "ya_ads": "campaign_date", "vk_ads": "campaign_date"}
+
+
+def database_load_by_day(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the raw tables unchanged and count the rows of each calendar day.  From a ``jdbc:`` location the
+    tables are read in ranges of days side by side, as the session settings say."""
+    source = Tables(spark, tables_dir)
+    slices = []
+    for name, column in DAY_COLUMNS.items():
+        stored = store_table(getattr(source, name), name, new_location(spark, f"loaded_{name}", out_dir))
+        slices.append(
+            stored.groupBy(F.lit(name).alias("table_name"), F.to_date(column).alias("load_day"))
+            .agg(F.count(F.lit(1)).alias("row_count"))
+        )
+    return reduce(DataFrame.union, slices)

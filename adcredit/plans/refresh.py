@@ -9,7 +9,10 @@ executor only recomputes from the last stored table."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adcredit.operators import attribution, economics, marts, timing
 from adcredit.plans.inputs import Tables
@@ -43,3 +46,20 @@ def build_dashboard_tables(spark: SparkSession, tables_dir: str, out_dir: str |
         write_report_csv(top, new_location(spark, name, out_dir), single_file=True)
         stored[name] = top
     return stored
+
+
+def marketing_reports_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build all stored reports in one run, and list each one's rows, revenue and cost."""
+
+    def contents(name: str, report: DataFrame) -> DataFrame:
+        revenue = next((c for c in ("revenue", "amount") if c in report.columns), None)
+        cost = "total_cost" if "total_cost" in report.columns else None
+        return report.agg(
+            F.lit(name).alias("report_name"),
+            F.count(F.lit(1)).alias("row_count"),
+            (F.sum(revenue) if revenue else F.lit(None)).cast("bigint").alias("revenue"),
+            (F.sum(cost) if cost else F.lit(None)).cast("bigint").alias("total_cost"),
+        )
+
+    reports = build_dashboard_tables(spark, tables_dir, out_dir)
+    return reduce(DataFrame.union, [contents(name, report) for name, report in reports.items()])

@@ -49,6 +49,12 @@ ADS_SCHEMA = _schema(
     "utm_campaign string, utm_content string, daily_spent bigint"
 )
 
+# The CRM's change log: the whole lead record after each write.
+LEAD_HISTORY_SCHEMA = _schema(
+    "change_id bigint, lead_id string, updated_at timestamp_ntz, visitor_id string, "
+    "created_at timestamp_ntz, amount bigint, closing_reason string, status_id int"
+)
+
 ATTRIBUTION_SCHEMA = _schema(
     "visitor_id string, visit_date timestamp_ntz, utm_source string, utm_medium string, "
     "utm_campaign string, lead_id string, created_at timestamp_ntz, amount bigint, "

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from adcredit.plans import attribution_jobs, dashboard_jobs, incremental_jobs, mart_jobs, quality_jobs, traffic_jobs
+from adcredit.plans import attribution_jobs, dashboard_jobs, incremental_jobs, journey_jobs, mart_jobs, quality_jobs, traffic_jobs
 
-MODULES = (attribution_jobs, mart_jobs, dashboard_jobs, traffic_jobs, quality_jobs, incremental_jobs)
+MODULES = (attribution_jobs, mart_jobs, dashboard_jobs, traffic_jobs, quality_jobs, incremental_jobs, journey_jobs)
 
 
 def job(name: str):

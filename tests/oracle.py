@@ -9,13 +9,15 @@ import os
 
 import duckdb
 
-TABLES = ("sessions", "leads", "ya_ads", "vk_ads")
+TABLES = ("sessions", "leads", "ya_ads", "vk_ads", "lead_history")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
+        if not os.path.exists(path):
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]

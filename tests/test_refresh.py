@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 from adcredit.plans.refresh import build_dashboard_tables
-from tests.oracle import assert_same_rows, reference_sql
+from adcredit.plans.sql import reference_query
+from tests.oracle import assert_same_rows
 
 
 def test_refresh_matches_reference_sql(spark, data_root, out_dir):
@@ -20,5 +21,5 @@ def test_refresh_matches_reference_sql(spark, data_root, out_dir):
         "top_daily_campaigns",
     ):
         ordered = name in ("campaign_scorecard", "top_attributed_visitors", "top_daily_campaigns")
-        assert_same_rows(stored[name], tables_dir, reference_sql(name), ordered=ordered)
+        assert_same_rows(stored[name], tables_dir, reference_query(name), ordered=ordered)
     assert len(os.listdir(out_dir)) == 6

@@ -69,7 +69,8 @@ def with_topics(docs: DataFrame) -> DataFrame:
     """``docs`` plus ``n_tokens`` (words) and ``topic``."""
     sample = (
         docs.select("doc_id", F.col("lang").cast("string").alias("lang"), "text")
-        .join(F.broadcast(docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TOPIC_SAMPLE)), "doc_id")
+        .join(F.broadcast(docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TOPIC_SAMPLE).distinct()), "doc_id")
+        .distinct()  # repeated rows count once
     )
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -255,3 +255,21 @@ def test_documents_without_labels_or_ids(spark, docs):
     assert simhash_dedup.near_duplicate_groups(odd).count() == count
     assert passages.remove_repeated_passages(odd).count() == count
     assert quality_rules.apply_rules(odd).count() == count
+
+
+def test_rare_insults_are_toxic(spark):
+    """Insults that only a handful of examples have, in made-up texts of random syllables."""
+    chance = random.Random(8)
+    syllables = ["ba", "co", "di", "fu", "ge", "ho", "ki", "lu", "me", "no", "pa", "ri"]
+    ordinary = ["".join(chance.choices(syllables, k=3)) for _ in range(400)]
+    insults = [f"zz{syllable}xq" for syllable in syllables]
+    rows = []
+    for doc_id in range(1_200):
+        text = chance.choices(ordinary, k=40)
+        if toxic := doc_id % 10 == 0:
+            text[chance.randrange(40)] = insults[doc_id // 10 % len(insults)]
+        rows.append((doc_id, " ".join(text), None, None, None, int(toxic)))
+    made = spark.createDataFrame(rows, f"{DOCS}, quality int, toxic int")
+    held = toxicity.score_documents(made, made).where("held_out").join(made.select("doc_id", "toxic"), "doc_id").collect()
+    assert np.mean([r.predicted for r in held if r.toxic]) > 0.8
+    assert np.mean([r.predicted for r in held if not r.toxic]) < 0.02

@@ -2,9 +2,11 @@
 
 Two fixed rules remove what no corpus wants: very short texts, and texts that mostly repeat
 themselves.  All other limits come from the documents: each rule's figure is summarised by a mergeable
-quantile sketch per language and source, and a text fails where it lies beyond the upper quartile by more than
-``REACH`` times the quartile's distance from the median (at least a rule's ``STEP``).  Sketches of groups with
-fewer than ``LEAST_GROUP`` documents say little, so those groups use the merged sketch of their language.
+quantile sketch per language and source, and a text fails where it lies beyond the median by more than
+``REACH`` times the median's distance from the lower quartile (at least a rule's step).  Junk lies above the median,
+so it does not widen its own limit.  Sketches of groups with fewer than ``LEAST_GROUP`` documents say little, so those
+groups use the merged sketch of their language.  A source whose median is beyond the middle one of its language's limits
+is mostly junk and gets that limit.
 
 Only texts that pass the fixed rules enter the sketches.  NULL languages and sources are groups like others;
 NULL and empty texts fail."""
@@ -21,12 +23,12 @@ from adcredit.llm.text_stats import BASE, SHAPE, measure
 from adcredit.sources.storage import store_table
 
 LEAST_WORDS = 50
-REACH = 8.0
+REACH = 9.0
 LEAST_GROUP = 200
 #: The figures that limit a text from above, with the smallest distance that counts.
 RULES = {
     "symbol_share": ("n_symbols / word_chars", 0.004),
-    "repeat_share": ("n_repeat_words / n_words", 0.05),
+    "repeat_share": ("n_repeat_words / n_words", 0.03),
     "upper_share": ("upper_share", 0.01),
     "punctuation_share": ("punctuation_share", 0.01),
     "run_share": ("run_share", 0.005),
@@ -58,12 +60,20 @@ def thresholds(figures: DataFrame) -> DataFrame:
     )
     merged = own.groupBy("lang").agg(*[F.kll_merge_agg_double(rule).alias(f"{rule}_merged") for rule in RULES])
     both = own.join(merged, own["lang"].eqNullSafe(merged["lang"])).drop(merged["lang"])
-    limits = []
+    middles, limits, usual = {}, {}, {}
     for rule, (_, step) in RULES.items():
         sketch = F.when(F.col("n") >= LEAST_GROUP, F.col(rule)).otherwise(F.col(f"{rule}_merged"))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        limits.append((upper + REACH * F.greatest(upper - middle, F.lit(step))).alias(f"{rule}_limit"))
-    return both.select("lang", "source", *limits)
+        lower, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
+        middles[f"{rule}_middle"] = middle
+        limits[f"{rule}_own"] = middle + REACH * F.greatest(middle - lower, F.lit(step))
+        usual[f"{rule}_usual"] = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {rule}_own)")
+    found = store_table(both.select("lang", "source", *[c.alias(n) for n, c in (middles | limits).items()]), "quality_source_limits")
+    languages = found.groupBy(F.col("lang").alias("_lang")).agg(*[c.alias(n) for n, c in usual.items()])
+    chosen = [
+        F.when(F.col(f"{rule}_middle") > F.col(f"{rule}_usual"), F.col(f"{rule}_usual")).otherwise(F.col(f"{rule}_own")).alias(f"{rule}_limit")
+        for rule in RULES
+    ]
+    return found.join(languages, found["lang"].eqNullSafe(languages["_lang"])).select("lang", "source", *chosen)
 
 
 def apply_rules(docs: DataFrame) -> DataFrame:

@@ -161,6 +161,21 @@ def test_quality_counts_and_fixed_rules(docs, rows):
         assert not (row.base_failed and row.kept)
 
 
+def test_junk_does_not_widen_its_own_limit(spark):
+    """A source with 30% junk, and one that is all junk, of made-up texts full of symbols."""
+    chance = random.Random(9)
+    rows, junk = [], set()
+    for doc_id in range(1_200):
+        source = ["mixed", "spam", "s1", "s2"][doc_id % 4]
+        text = ["".join(chance.choices("abcdefgh", k=6)) for _ in range(60)]
+        if source == "spam" or source == "mixed" and doc_id % 40 < 12:
+            junk.add(doc_id)
+            text = [word[:4] + "##" for word in text]
+        rows.append((doc_id, " ".join(text), "en", source))
+    kept = {r.doc_id for r in quality_rules.apply_rules(spark.createDataFrame(rows, DOCS)).where("kept").collect()}
+    assert kept == set(range(1_200)) - junk
+
+
 def test_boosted_trees_learn_an_interaction():
     chance = np.random.default_rng(4)
     points = chance.normal(size=(4_000, 5))

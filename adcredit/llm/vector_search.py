@@ -5,8 +5,9 @@ Equal vectors are folded into one node that lists its smallest ids.  Nodes are d
 graph with itself, so that each node meets the neighbours of its neighbours (in either direction) and keeps the ``DEGREE`` best.  The
 nodes of a shard are worked on in ``PARTS`` parts side by side.
 
-A query walks each shard's graph greedily: from the nodes with the most links it always expands the best ones seen so far, until the
-``BEAM`` best are all expanded.  The results of all shards are merged.  Scores are inner products of the original vectors in
+A query walks each shard's graph greedily: from the entries it always expands the best ones seen so far, until the
+``BEAM`` best are all expanded.  Every node is an entry or linked with one in both directions, so each tight group of vectors can be
+reached, also if no link leads there from outside.  The results of all shards are merged.  Scores are inner products of the original vectors in
 double precision; the search is approximate only in which candidates it finds.
 
 Inner products favour long vectors, so the graph is built with one more component that makes all nodes equally long; their nearest
@@ -33,7 +34,6 @@ DEGREE = 24
 REVERSE = 12
 PASSES = 5
 BEAM = 300
-ENTRIES = 48
 QUERY_BLOCK = 1_024
 
 
@@ -178,6 +178,17 @@ def _split_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch[["shard", "part"]].assign(links=parts)
 
 
+def entry_nodes(links: np.ndarray) -> np.ndarray:
+    """Nodes such that each other node is linked with one of them in both directions."""
+    mutual = (links[links] == np.arange(len(links))[:, None, None]).any(axis=2)
+    covered, entries = np.zeros(len(links), bool), []
+    for node in np.argsort(-np.bincount(links.ravel(), minlength=len(links)), kind="stable").tolist():
+        if not covered[node]:
+            entries.append(node)
+            covered[links[node][mutual[node]]] = True
+    return np.array(entries, "i8")
+
+
 def greedy_search(query: np.ndarray, points: np.ndarray, around: np.ndarray, entries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """The best nodes found and their scores, best first."""
     seen = np.zeros(len(points), bool)
@@ -214,7 +225,7 @@ def _searched(count: int, beam: int):
                 for piece in row.pieces:
                     links[piece["part"] :: PARTS] = np.frombuffer(piece["links"], "i4").reshape(-1, DEGREE)
                 around = _both_ways(links, 0)
-                entries = np.argsort(-np.bincount(links.ravel(), minlength=row.nodes), kind="stable")[:ENTRIES]
+                entries = entry_nodes(links)
                 counts = np.frombuffer(row.counts, "i8")
                 ends, members = np.cumsum(counts), np.frombuffer(row.members, "i8")
                 queries = np.frombuffer(row.queries, "f8").reshape(-1, exact.shape[1])

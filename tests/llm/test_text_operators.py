@@ -248,6 +248,23 @@ def test_neighbours_match_brute_force(spark):
     assert set(got) == set(range(0, 400, 20)) and found / 400 > 0.9
 
 
+def test_neighbours_in_many_tight_groups(spark):
+    chance = np.random.default_rng(3)
+    centres = chance.normal(size=(300, 16))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    points = np.repeat(centres, 30, axis=0) + chance.normal(size=(9_000, 16)) * 1e-3
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, vector array<double>")
+    got = defaultdict(set)
+    for r in vector_search.nearest(vectors, vectors.where("id % 30 = 0"), 20).collect():
+        got[r.query_id].add(r.vec_id)
+    found = 0
+    for query in range(0, 9_000, 30):
+        scores = points @ points[query]
+        scores[query] = -np.inf
+        found += len(set(np.argsort(-scores)[:20].tolist()) & got[query])
+    assert found / (300 * 20) > 0.95
+
+
 def test_empty_tables(spark, no_docs):
     labels = spark.createDataFrame([], LABELS)
     results = [

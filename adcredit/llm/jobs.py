@@ -3,10 +3,26 @@ production settings.  Each reads its whole table and returns its whole result.""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcredit.llm import line_dedup, mixing, packing, page_text, passages, quality_model, quality_rules, simhash_dedup, toxicity, vector_search
+from adcredit.llm import (
+    byte_pair,
+    line_dedup,
+    middle_filling,
+    mixing,
+    packing,
+    page_text,
+    passages,
+    quality_model,
+    quality_rules,
+    simhash_dedup,
+    source_audit,
+    toxicity,
+    vector_search,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +86,27 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     vectors = _table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return vector_search.nearest(vectors, vectors.where(F.col("id") % 20 == 0), count=20)
+
+
+def token_ids(spark: SparkSession, tables_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Every document's length in tokens, with digests of its ids and of the bytes they decode to.
+
+    ``rank_file`` is the vocabulary; without it, the 50,000 tokens in the folder that ``TOKENIZER_DIR`` names."""
+    with open(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    encoded = byte_pair.encode(_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks).drop("text")
+    decoded = byte_pair.decode(encoded, ranks)
+    length = (F.octet_length("ids") / 4).cast("long")
+    return decoded.select("doc_id", length.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each two sources of a language differ, and the ten words that stand out most in each."""
+    return source_audit.audit(_table(spark, tables_dir, "documents"))
+
+
+def middle_filling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with digests of the output and of the text put back."""
+    output = middle_filling.output_pieces(_table(spark, tables_dir, "documents"))
+    ends = middle_filling.restored_pieces(output).where("piece IS NULL")
+    return ends.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")

@@ -30,7 +30,7 @@ from adcredit.llm.frames import schema_with
 #: How texts are cut before encoding: contractions, words, numbers, other signs and white space.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Pieces and pairs of tokens that a process remembers, and the longest piece among them.
-MOST_KNOWN, LONGEST_KNOWN = 400_000, 200
+MOST_KNOWN, LONGEST_KNOWN = 200_000, 200
 #: Rank of bytes that are no token.
 NEVER = 1 << 32
 
@@ -120,9 +120,6 @@ class BytePairs:
         """The last token of every byte prefix of each piece of a text, one piece after the other."""
         return b"".join(packed(self.last_tokens(piece.encode())) for piece in SPLIT.findall(text or ""))
 
-    def decode(self, ids: bytes | None) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, unpacked(ids or b"")))
-
     def changed_table(self, old: str | None, table: bytes | None, new: str | None) -> bytes:
         """``table(new)``, from the table of the old text and the pieces around the change."""
         old, new, table = old or "", new or "", table or b""
@@ -160,21 +157,29 @@ def _shared_start(a: str, b: str) -> int:
     return low
 
 
-@lru_cache(2)
-def _encoder(rank_file: bytes) -> BytePairs:
+@lru_cache(1)
+def encoder_of(rank_file: bytes) -> BytePairs:
     """One encoder a process, as workers go on to further partitions."""
     return BytePairs(parse_ranks(rank_file))
 
 
-def _with_column(docs: DataFrame, rank_file: bytes, name: str, make: Callable[[BytePairs, pd.DataFrame], list[bytes]]) -> DataFrame:
-    """``docs`` plus a binary column; the rank file (below a MB for 50,000 tokens) goes to every executor."""
+@lru_cache(1)
+def tokens_of(rank_file: bytes) -> dict[int, bytes]:
+    """All that decoding needs."""
+    return {rank: token for token, rank in parse_ranks(rank_file).items()}
+
+
+def _with_column(docs: DataFrame, rank_file: bytes, name: str, make: Callable, tool: Callable = encoder_of) -> DataFrame:
+    """``docs`` plus a binary column that ``make`` gives from ``tool(rank_file)`` and a batch.
+
+    The rank file (below a MB for 50,000 tokens) goes to every executor."""
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
     clean = docs.drop(name)
 
     def added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(shared.value)
+        made = tool(shared.value)
         for batch in batches:
-            yield batch.assign(**{name: make(encoder, batch)})
+            yield batch.assign(**{name: make(made, batch)})
 
     return clean.mapInPandas(added, schema_with(clean, f"{name} binary"))
 
@@ -186,7 +191,11 @@ def encode(docs: DataFrame, rank_file: bytes) -> DataFrame:
 
 def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """``encoded`` plus ``decoded``: the UTF-8 bytes that ``ids`` stand for."""
-    return _with_column(encoded, rank_file, "decoded", lambda encoder, batch: [encoder.decode(ids) for ids in batch["ids"]])
+
+    def decoded(tokens: dict[int, bytes], batch: pd.DataFrame) -> list[bytes]:
+        return [b"".join(map(tokens.__getitem__, unpacked(ids or b""))) for ids in batch["ids"]]
+
+    return _with_column(encoded, rank_file, "decoded", decoded, tokens_of)
 
 
 def with_tables(docs: DataFrame, rank_file: bytes) -> DataFrame:

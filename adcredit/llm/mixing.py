@@ -1,22 +1,23 @@
 """Mix documents to target shares of tokens.
 
-Documents fall into cells of source, language and topic.  Iterative proportional fitting scales the cells'
-sampling probabilities until the expected tokens of each source, each language and each topic meet
-their targets, with no probability above one.  A document stays if the hash of its id, read as
-a number from 0 to 1, lies below its cell's probability: the choice survives reruns and layouts.
+Iterative proportional fitting gives each source, each language and each topic a factor, so that the expected tokens of
+every one of them meet its target.  A document is sampled with the product of its three factors, at most 1.  It stays if
+the hash of its id, read as a number from 0 to 1, lies below that probability: the choice survives reruns and layouts.
 
-Without given targets, each margin gets its own shares raised to ``TEMPER``, which lifts small groups.
-Only the cells' token sums reach the driver.  The ``MOST_NAMED`` largest sources and languages have targets of
-their own and all others share one, so there are at most ``(MOST_NAMED + 1)^2 * TOPICS`` cells.
+Documents are first summed up by source, language and topic.  Each step of the fitting is one Spark aggregate of these
+sums over one margin, so every source keeps a target of its own, however many there are.  Without given targets, the groups
+of a margin get their own shares raised to ``TEMPER``, which lifts small ones.
 
-Topics are clusters of word use within a language, fitted on ``TOPIC_SAMPLE`` documents.  NULL sources and
-languages are groups like others.  Documents without words weigh nothing and stay with their cell's
-probability.  A NULL doc_id is sampled by the text's hash."""
+Topics are directions in which word use departs from its language's mean.  Means and directions come from sums over all
+documents; whole numbers make them independent of the order.
+
+NULL sources and languages are groups like others.  Documents without words weigh nothing and stay with their group's
+probability.  A NULL ``doc_id`` is sampled by the text's hash.  Repeated rows stay or go together."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from zlib import crc32
 
 import numpy as np
@@ -24,137 +25,168 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adcredit.llm.frames import schema_with
+from adcredit.llm.frames import free_names, schema_with
 from adcredit.sources.storage import store_table
 
 KEEP_SHARE = 0.8
 TEMPER = 0.7
-MOST_NAMED = 100
-TOPICS = 8
-TOPIC_SAMPLE = 2_000
-HASHED_WORDS = 1_024
+TOPICS, TOPIC_PASSES = 8, 5
+#: Places for words in a vector, and for languages in the table of means; few languages share one.
+HASHED_WORDS, HASHED_LANGS = 256, 1_024
+#: Vectors are stored as whole numbers of this length.
+LENGTH = 1_000
 MARGINS = ("source", "lang", "topic")
-REST = "\x00rest"
+#: Fitting ends when a pass moves less than this share of the tokens, or after so many passes.
+TOLERANCE, MOST_PASSES = 1e-4, 50
+ADDED = ("n_tokens", "topic", "chance")
 
 
-def word_use(text: str | None) -> tuple[int, np.ndarray]:
-    """The number of words, and a unit vector of hashed word frequencies."""
-    counts = Counter((text or "").encode("utf-8", "replace").lower().split())
+def word_use(text: str | None) -> tuple[int, bytes]:
+    """The number of words, and a vector of hashed word frequencies."""
+    counts = Counter((text or "").encode().lower().split())
     places = np.fromiter((crc32(word) % HASHED_WORDS for word in counts), "i8", len(counts))
     weights = np.bincount(places, np.sqrt(np.fromiter(counts.values(), "f8", len(counts))), HASHED_WORDS)
-    return counts.total(), (weights / (np.linalg.norm(weights) or 1)).astype("f4")
-
-
-class TopicModel:
-    """Directions in which word use departs from its language's mean."""
-
-    def __init__(self, langs: list[str | None], vectors: np.ndarray):
-        self.means = {lang: vectors[[l == lang for l in langs]].mean(axis=0) for lang in set(langs)}
-        self.centres = np.zeros((TOPICS, HASHED_WORDS), "f4")
-        if len(vectors) < TOPICS:
-            return
-        rest = vectors - np.stack([self.means[lang] for lang in langs])
-        rest /= np.maximum(np.linalg.norm(rest, axis=1, keepdims=True), 1e-9)
-        self.centres = rest[np.random.default_rng(0).choice(len(rest), TOPICS, replace=False)]
-        for _ in range(20):
-            nearest = (rest @ self.centres.T).argmax(axis=1)
-            sums = np.stack([rest[nearest == t].sum(axis=0) for t in range(TOPICS)])
-            self.centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-
-    def topic(self, lang: str | None, vector: np.ndarray) -> int:
-        return int((self.centres @ (vector - self.means.get(lang, 0))).argmax())
-
-
-def with_topics(docs: DataFrame) -> DataFrame:
-    """``docs`` plus ``n_tokens`` (words) and ``topic``."""
-    sample = (
-        docs.select("doc_id", F.col("lang").cast("string").alias("lang"), "text")
-        .join(F.broadcast(docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TOPIC_SAMPLE).distinct()), "doc_id")
-        .distinct()  # repeated rows count once
-    )
-
-    def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            use = [word_use(text)[1].tobytes() for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"], "vector": use})
+    return counts.total(), _whole(weights[None])[0].astype("i2").tobytes()
+
+
+def _whole(vectors: np.ndarray) -> np.ndarray:
+    """Vectors brought to the common length and rounded."""
+    return np.rint(vectors * (LENGTH / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9))).astype("i8")
+
 
-    rows = sorted(
-        sample.mapInPandas(vectors, "doc_id long, lang string, vector binary").collect(), key=lambda r: (r.doc_id, r.vector)
-    )
-    found = np.frombuffer(b"".join(r.vector for r in rows), "f4").reshape(-1, HASHED_WORDS)
-    model = docs.sparkSession.sparkContext.broadcast(TopicModel([r.lang for r in rows], found))
-    clean = docs.drop("n_tokens", "topic")
+def _summed(words: DataFrame, groups: int, place: Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Sums of vectors by group, with their number as last entry.  ``place`` gives each row's group and vector."""
 
-    def assigned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((groups, HASHED_WORDS + 1), "i8")
         for batch in batches:
-            use = [word_use(text) for text in batch["text"]]
-            topics = [model.value.topic(lang, vector) for lang, (_, vector) in zip(batch["lang"], use)]
-            yield batch.assign(n_tokens=[n for n, _ in use], topic=topics)
+            if len(batch):
+                group, vectors = place(batch)
+                np.add.at(sums, group, np.c_[vectors, np.ones(len(vectors), "i8")])
+        group, entry = np.nonzero(sums)
+        yield pd.DataFrame({"group": group, "entry": entry, "total": sums[group, entry]})
 
-    return clean.mapInPandas(assigned, schema_with(clean, "n_tokens long, topic int"))
+    sums = np.zeros((groups, HASHED_WORDS + 1))
+    for group, entry, total in words.mapInPandas(parts, "group int, entry int, total long").groupBy("group", "entry").sum("total").collect():
+        sums[group, entry] = total
+    return sums
 
 
-def rake(
-    tokens: np.ndarray, margins: list[np.ndarray], targets: list[np.ndarray], keep_share: float, passes: int = 1_000
-) -> np.ndarray:
-    """Sampling probabilities of cells with ``tokens``.  ``margins`` holds, per margin, each cell's
-    group number, and ``targets`` each group's share of the kept tokens."""
-    chance, budget = np.full(len(tokens), keep_share), keep_share * tokens.sum()
-    for _ in range(passes):
-        before = chance
-        for groups, shares in zip(margins, targets):
-            expected = np.bincount(groups, tokens * chance, len(shares))
-            factor = np.divide(shares * budget, expected, out=np.ones(len(shares)), where=expected > 0)
-            chance = np.minimum(1.0, chance * factor[groups])
-        if np.abs(chance - before).max(initial=0) < 1e-9:
-            break
-    return chance
+def _lang_places(batch: pd.DataFrame) -> np.ndarray:
+    return np.array([crc32((lang or "").encode()) % HASHED_LANGS for lang in batch["lang"]])
+
+
+def _vectors(batch: pd.DataFrame) -> np.ndarray:
+    return np.frombuffer(b"".join(batch["words"]), "i2").reshape(-1, HASHED_WORDS).astype("i8")
+
+
+def topic_column(docs: DataFrame, lang: str, words: str) -> Column:
+    """The topic, 0 to ``TOPICS`` - 1, of documents with their language and ``word_use``."""
+    found = docs.select(F.col(lang).cast("string").alias("lang"), F.col(words).alias("words"))
+    sums = _summed(found, HASHED_LANGS, lambda batch: (_lang_places(batch), _vectors(batch)))
+    means = sums[:, :-1] / np.maximum(sums[:, -1:], 1)
+    centres = np.random.default_rng(0).normal(size=(TOPICS, HASHED_WORDS))
+
+    def nearest(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        own = _whole(_vectors(batch) - means[_lang_places(batch)])
+        return (own @ centres.T).argmax(axis=1), own
+
+    for _ in range(TOPIC_PASSES):
+        sums = _summed(found, TOPICS, nearest)[:, :-1]
+        some = sums.any(axis=1)
+        centres = np.where(some[:, None], sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9), centres)
+
+    @F.pandas_udf("int")
+    def topic(lang: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series(nearest(pd.DataFrame({"lang": lang, "words": words}))[0] if len(words) else [], dtype="i4")
+
+    return topic(F.col(lang).cast("string"), F.col(words))
+
 
+def _key(value: Column) -> Column:
+    """A group's name as text that is never NULL."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
 
-def _named(column: str, measured: DataFrame) -> Column:
-    """The column with all but its largest groups folded into one."""
-    largest = measured.groupBy(column).agg(F.sum("n_tokens").alias("n")).orderBy(F.desc("n"), column).limit(MOST_NAMED)
-    names = [str(row[0]) for row in largest.collect() if row[0] is not None]
-    text = F.col(column).cast("string")
-    return F.when(text.isNull() | text.isin(names), text).otherwise(REST)
+
+def _goals(cells: DataFrame, margin: str, wanted: Mapping[object, float] | None) -> DataFrame:
+    """(margin, goal): the share of tokens that each group of a margin should have."""
+    groups = cells.groupBy(margin).agg(F.sum("tokens").cast("double").alias("own"))
+    if wanted is None:
+        groups = groups.withColumn("share", F.pow("own", F.lit(TEMPER)))
+    else:
+        rows = [("" if name is None else f"={name}", float(share)) for name, share in wanted.items()]
+        groups = groups.join(cells.sparkSession.createDataFrame(rows, f"{margin} string, given double"), margin, "left")
+        given, others = groups.agg(F.sum("given"), F.sum(F.when(F.col("given").isNull(), F.col("own")))).first()
+        rest = max(0.0, 1 - (given or 0.0)) / (others or 1.0)
+        groups = groups.withColumn("share", F.coalesce("given", F.col("own") * rest))
+    total = groups.agg(F.sum("share")).first()[0] or 1.0
+    return groups.select(margin, (F.col("share") / total).alias("goal"))
+
+
+def _chance(keep_share: float) -> Column:
+    return F.least(F.lit(1.0), keep_share * F.col("source_factor") * F.col("lang_factor") * F.col("topic_factor"))
+
+
+def rake(
+    cells: DataFrame, keep_share: float, targets: Mapping[str, Mapping[object, float]] | None = None, tolerance: float = TOLERANCE
+) -> dict[str, DataFrame]:
+    """For each margin a table of its groups and their factors.  ``cells`` has the ``tokens`` of each combination of groups."""
+    budget = keep_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    goals = {margin: store_table(_goals(cells, margin, (targets or {}).get(margin)), "mix_goals") for margin in MARGINS}
+    factors = {m: goals[m].select(m, F.lit(1.0).alias(f"{m}_factor"), F.lit(0.0).alias("expected")) for m in MARGINS}
+    for _ in range(MOST_PASSES):
+        moved = 0.0
+        for margin in MARGINS:
+            known = cells
+            for other in MARGINS:
+                known = known.join(factors[other].drop("expected"), other)
+            expected = known.groupBy(margin).agg(F.sum(F.col("tokens") * _chance(keep_share)).alias("now"))
+            step = factors[margin].join(goals[margin], margin).join(expected, margin)
+            # A group without tokens keeps its factor.
+            factor = F.col(f"{margin}_factor") * F.coalesce(F.try_divide(F.col("goal") * budget, F.col("now")), F.lit(1.0))
+            step = store_table(step.select(margin, factor.alias(f"{margin}_factor"), F.col("now").alias("expected"), F.abs(F.col("now") - F.col("expected")).alias("moved")), "mix_factors")
+            moved = max(moved, step.agg(F.sum("moved")).first()[0] or 0.0)
+            factors[margin] = step.drop("moved")
+        if moved <= tolerance * budget:
+            break
+    return {margin: table.drop("expected") for margin, table in factors.items()}
 
 
 def with_chances(
-    docs: DataFrame, keep_share: float = KEEP_SHARE, targets: Mapping[str, Mapping[object, float]] | None = None
+    docs: DataFrame, keep_share: float = KEEP_SHARE, targets: Mapping[str, Mapping[object, float]] | None = None, names: tuple[str, str, str] = ADDED
 ) -> DataFrame:
-    """``docs`` (with doc_id, text, source and lang) plus ``n_tokens``, ``topic`` and ``chance``, the
-    probability with which each is sampled.  ``targets`` may give a margin's shares by group;
+    """``docs`` (with doc_id, text, source and lang) plus the number of words, the topic and the probability with which
+    each is sampled; they replace columns that have their ``names``.  ``targets`` may give a margin's shares by group;
     groups that it leaves out share the rest in proportion to their tokens."""
-    measured = store_table(with_topics(docs), "measured_documents")
-    cell = [_named("source", measured).alias("_source"), _named("lang", measured).alias("_lang"), F.col("topic").alias("_topic")]
-    cells = measured.groupBy(*cell).agg(F.sum("n_tokens").alias("tokens")).toPandas()
-    tokens = cells["tokens"].to_numpy("f8")
-    groups, shares = [], []
-    for margin in MARGINS:
-        codes, names = pd.factorize(cells[f"_{margin}"], use_na_sentinel=False)
-        own = np.bincount(codes, tokens, len(names))
-        wanted = (targets or {}).get(margin)
-        if wanted is None:
-            share = own**TEMPER
-        else:
-            share = np.array([wanted.get(name, 0.0) for name in names])
-            others = np.array([name not in wanted for name in names])
-            if others.any():
-                share[others] = max(0.0, 1 - share.sum()) * own[others] / max(own[others].sum(), 1)
-        groups.append(codes)
-        shares.append(share / max(share.sum(), 1e-12))
-    cells["chance"] = rake(tokens, groups, shares, keep_share)
-    spark = docs.sparkSession
-    rows = [(s if isinstance(s, str) else None, l if isinstance(l, str) else None, int(t), float(c))
-            for s, l, t, c in cells[["_source", "_lang", "_topic", "chance"]].itertuples(index=False)]
-    chances = spark.createDataFrame(rows, "_s string, _l string, _t int, chance double")
-    keyed = measured.drop("chance").select("*", *cell)
-    match = keyed["_source"].eqNullSafe(chances["_s"]) & keyed["_lang"].eqNullSafe(chances["_l"]) & (keyed["_topic"] == chances["_t"])
-    return keyed.join(F.broadcast(chances), match).drop("_source", "_lang", "_topic", "_s", "_l", "_t")
-
-
-def sample_mix(docs: DataFrame, keep_share: float = KEEP_SHARE, targets: Mapping[str, Mapping[object, float]] | None = None) -> DataFrame:
+    n_tokens, topic, chance = names
+    clean = docs.drop(*names)
+    words, *keys = free_names(clean, "words", *(f"{margin}_group" for margin in MARGINS))
+
+    def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            use = [word_use(text) for text in batch["text"]]
+            yield batch.assign(**{n_tokens: [n for n, _ in use], words: [vector for _, vector in use]})
+
+    counted = store_table(clean.mapInPandas(measured, schema_with(clean, f"{n_tokens} long, {words} binary")), "measured_documents")
+    found = counted.withColumn(topic, topic_column(counted, "lang", words)).drop(words)
+    groups = [_key(F.col(column)) for column in ("source", "lang", topic)]
+    cells = found.groupBy(*[group.alias(margin) for group, margin in zip(groups, MARGINS)]).agg(F.sum(n_tokens).alias("tokens"))
+    factors = rake(store_table(cells, "mix_cells"), keep_share, targets)
+    found = found.select("*", *[group.alias(key) for group, key in zip(groups, keys)])
+    for margin, key in zip(MARGINS, keys):
+        found = found.join(factors[margin].withColumnRenamed(margin, key), key)
+    return found.select(*clean.columns, n_tokens, topic, _chance(keep_share).alias(chance))
+
+
+def sample_mix(
+    docs: DataFrame, keep_share: float = KEEP_SHARE, targets: Mapping[str, Mapping[object, float]] | None = None, names: tuple[str, str, str] = ADDED
+) -> DataFrame:
     """The sampled documents, with the columns that ``with_chances`` adds."""
     key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
     place = F.shiftrightunsigned(key, 11) / F.lit(float(1 << 53))
-    return with_chances(docs, keep_share, targets).where(place < F.col("chance"))
+    return with_chances(docs, keep_share, targets, names).where(place < F.col(names[2]))
+
+
+def keep_mix(docs: DataFrame, keep_share: float = KEEP_SHARE, targets: Mapping[str, Mapping[object, float]] | None = None) -> DataFrame:
+    """The sampled documents with their own columns, whatever those are called."""
+    return sample_mix(docs, keep_share, targets, free_names(docs, *ADDED)).select(*docs.columns)

@@ -196,17 +196,6 @@ def test_page_text():
     assert page_text.main_texts([None, "", made_up, "<p"]) == ["", "", "A & B\nOne two three\nFour", ""]
 
 
-def test_raking_meets_its_targets():
-    chance = np.random.default_rng(5)
-    tokens = chance.uniform(100, 1_000, 60)
-    margins = [np.arange(60) % 3, np.arange(60) // 3 % 4, np.arange(60) // 12]
-    targets = [np.array([0.3, 0.3, 0.4]), np.full(4, 0.25), np.full(5, 0.2)]
-    chances = mixing.rake(tokens, margins, targets, 0.3)
-    assert chances.max() <= 1
-    for groups, shares in zip(margins, targets):
-        np.testing.assert_allclose(np.bincount(groups, tokens * chances), shares * 0.3 * tokens.sum(), rtol=1e-6)
-
-
 def test_mix_is_repeatable(docs):
     first, again = ({r.doc_id for r in mixing.sample_mix(d, 0.5).collect()} for d in (docs, docs.repartition(7)))
     assert first == again and 0 < len(first) < docs.count()

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adcredit.functions.columns import is_paid, same_key
+from adcredit.functions.columns import is_paid
 
 SESSION_TAGS = (("source", "utm_source"), ("medium", "utm_medium"), ("campaign", "utm_campaign"))
 CONTENT_TAG = ("content", "utm_content")
@@ -91,9 +91,11 @@ def chosen_leads(winners: DataFrame, leads: DataFrame) -> DataFrame:
     clicks = winners.select(
         F.col("visitor_id").alias("click_visitor_id"), F.col("visit_date").alias("click_date")
     )
-    candidates = leads.select("visitor_id", *LEAD_COLUMNS).join(
+    # A plain equality would send "visitor_id IS NOT NULL" below the ranking on this side alone, and the ranked visits
+    # would be read and shuffled twice.  As leads without a visitor are left out, this one finds the same pairs.
+    candidates = leads.select("visitor_id", *LEAD_COLUMNS).where("visitor_id IS NOT NULL").join(
         clicks,
-        same_key("visitor_id", "click_visitor_id")
+        F.col("visitor_id").eqNullSafe(F.col("click_visitor_id"))
         & (F.col("created_at") >= F.col("click_date")),
         "inner",
     )

@@ -4,8 +4,9 @@ Iterative proportional fitting gives each source, each language and each topic a
 every one of them meet its target.  A document is sampled with the product of its three factors, at most 1.  It stays if
 the hash of its id, read as a number from 0 to 1, lies below that probability: the choice survives reruns and layouts.
 
-Documents are first summed up by source, language and topic.  Each step of the fitting is one Spark aggregate of these
-sums over one margin, so every source keeps a target of its own, however many there are.  Without given targets, the groups
+Documents are first summed up by source, language and topic, and only these sums are fitted.  Up to ``MOST_LOCAL`` of them
+are fitted in memory, as each step is tiny; more are fitted by one Spark aggregate for each step over a margin.  Both ways take the
+same steps, and every source keeps a target of its own, however many there are.  Without given targets, the groups
 of a margin get their own shares raised to ``TEMPER``, which lifts small ones.
 
 Topics are directions in which word use departs from its language's mean.  Means and directions come from sums over all
@@ -38,6 +39,8 @@ LENGTH = 1_000
 MARGINS = ("source", "lang", "topic")
 #: Fitting ends when a pass moves less than this share of the tokens, or after so many passes.
 TOLERANCE, MOST_PASSES = 1e-4, 50
+#: Most sums (rows of source, language and topic) that are fitted in the calling process: about 20 MB.
+MOST_LOCAL = 200_000
 ADDED = ("n_tokens", "topic", "chance")
 
 
@@ -127,12 +130,39 @@ def _chance(keep_share: float) -> Column:
     return F.least(F.lit(1.0), keep_share * F.col("source_factor") * F.col("lang_factor") * F.col("topic_factor"))
 
 
+def _rake_locally(
+    rows: pd.DataFrame, goals: Mapping[str, DataFrame], keep_share: float, budget: float, tolerance: float
+) -> dict[str, list[tuple[str, float]]]:
+    """The groups of each margin and their factors, by the steps of ``rake``."""
+    tables = {margin: goals[margin].toPandas() for margin in MARGINS}
+    places = {margin: pd.Index(table[margin]).get_indexer(rows[margin]) for margin, table in tables.items()}
+    wanted = {margin: table["goal"].to_numpy("f8") * budget for margin, table in tables.items()}
+    factors = {margin: np.ones(len(table)) for margin, table in tables.items()}
+    expected = {margin: np.zeros(len(table)) for margin, table in tables.items()}
+    tokens = rows["tokens"].to_numpy("f8")
+    for _ in range(MOST_PASSES):
+        moved = 0.0
+        for margin in MARGINS:
+            chance = np.minimum(1.0, keep_share * np.prod([factors[m][places[m]] for m in MARGINS], axis=0))
+            now = np.bincount(places[margin], tokens * chance, len(wanted[margin])).astype("f8")
+            factors[margin] *= np.divide(wanted[margin], now, out=np.ones_like(now), where=now > 0)
+            moved = max(moved, np.abs(now - expected[margin]).sum())
+            expected[margin] = now
+        if moved <= tolerance * budget:
+            break
+    return {margin: list(zip(tables[margin][margin], factors[margin].tolist())) for margin in MARGINS}
+
+
 def rake(
     cells: DataFrame, keep_share: float, targets: Mapping[str, Mapping[object, float]] | None = None, tolerance: float = TOLERANCE
 ) -> dict[str, DataFrame]:
     """For each margin a table of its groups and their factors.  ``cells`` has the ``tokens`` of each combination of groups."""
     budget = keep_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
     goals = {margin: store_table(_goals(cells, margin, (targets or {}).get(margin)), "mix_goals") for margin in MARGINS}
+    if cells.count() <= MOST_LOCAL:
+        found = _rake_locally(cells.toPandas(), goals, keep_share, budget, tolerance)
+        spark = cells.sparkSession
+        return {m: store_table(spark.createDataFrame(rows, f"{m} string, {m}_factor double"), "mix_factors") for m, rows in found.items()}
     factors = {m: goals[m].select(m, F.lit(1.0).alias(f"{m}_factor"), F.lit(0.0).alias("expected")) for m in MARGINS}
     for _ in range(MOST_PASSES):
         moved = 0.0

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from adcredit.llm import mixing
 
 
-def test_raking_meets_its_targets(spark):
+@pytest.mark.parametrize("most_local", [0, 60])
+def test_raking_meets_its_targets(spark, monkeypatch, most_local):
+    monkeypatch.setattr(mixing, "MOST_LOCAL", most_local)  # by Spark aggregates, then in memory
     chance = np.random.default_rng(5)
     tokens = chance.uniform(100, 1_000, 60).round().astype(int)
     margins = dict(zip(mixing.MARGINS, [np.arange(60) % 3, np.arange(60) // 3 % 4, np.arange(60) // 12]))

@@ -107,6 +107,11 @@ def chosen_leads(winners: DataFrame, leads: DataFrame) -> DataFrame:
     return best.select("visitor_id", *[F.col(f"lead.{c}").alias(c) for c in LEAD_COLUMNS])
 
 
+def with_first_leads(winners: DataFrame, leads: DataFrame) -> DataFrame:
+    """``winners`` (one visit per visitor) with the first lead at or after each, if there is one."""
+    return winners.join(chosen_leads(winners, leads), on="visitor_id", how="left").select(*winners.columns, *ATTRIBUTION_LEAD_ORDER)
+
+
 def last_paid_click(
     sessions: DataFrame,
     leads: DataFrame,
@@ -124,11 +129,7 @@ def last_paid_click(
     Visitors are ranked once: both uses of ``winning_sessions`` below have the
     same plan, so Spark reuses its shuffle instead of running it twice.
     """
-    winners = winning_sessions(sessions, paid, with_content)
-    lead = chosen_leads(winners, leads)
-    tag_names = [dst for _, dst in _tags(with_content)]
-    columns = ["visitor_id", "visit_date", *tag_names, *ATTRIBUTION_LEAD_ORDER]
-    return winners.join(lead, on="visitor_id", how="left").select(*columns)
+    return with_first_leads(winning_sessions(sessions, paid, with_content), leads)
 
 
 def top_attributed_visitors(attributed: DataFrame, n: int = 10) -> DataFrame:

@@ -74,6 +74,13 @@ def daily_ad_spend(
     )
 
 
+def combine_platforms(totals: DataFrame, keys: Sequence[str] = UTM) -> DataFrame:
+    """``daily_ad_spend`` from stored totals: one row per ``platform``, ``campaign_date`` and ``keys``."""
+    costs = F.collect_list(F.struct("total_cost"))
+    grouped = totals.groupBy("campaign_date", *keys).agg(F.array_distinct(costs).alias("costs"))
+    return grouped.select("campaign_date", *keys, F.explode("costs.total_cost").alias("total_cost"))
+
+
 def spend_platform_conflicts(
     first: DataFrame, second: DataFrame, names: tuple[str, str] = ("ya", "vk"), keys: Sequence[str] = UTM
 ) -> DataFrame:

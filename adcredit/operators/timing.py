@@ -24,6 +24,11 @@ from adcredit.functions.columns import (
 )
 from adcredit.sources.schemas import UTM
 
+#: CRM statuses of deals that are won, or lost.
+CLOSED_STATUSES = (142, 143)
+#: Columns of the CRM's change log that say in which order records were written.
+WRITTEN = ("updated_at", "change_id")
+
 
 def percentile_disc(column: str, p: float) -> Column:
     """Exact discrete percentile of ``column`` as ``bigint``."""
@@ -205,13 +210,21 @@ def lead_to_purchase_funnel_by_week(attributed: DataFrame, success_status: int =
     return counts.withColumn("conversion_rate", F.col("purchases_count") / F.col("leads_count"))
 
 
+def current_record_order(*written: str) -> Column:
+    """Sorts the records of one lead; the greatest is the current one.
+
+    That is the one written last, by the columns ``written``.  Where these are equal, or records don't say when they were
+    written, a closed deal comes after an open one, then the larger amount, the larger status and the later reason."""
+    closed = F.coalesce(F.col("status_id").isin(*CLOSED_STATUSES), F.lit(False))
+    return F.struct(*written, closed.alias("closed"), "amount", "status_id", "closing_reason")
+
+
 def sale_closing(lead_history: DataFrame, success_status: int = SUCCESS_STATUS) -> DataFrame:
-    """Leads that the CRM's change log now counts as sold, with the time they were first sold.  The current
-    record is the one written last; of several in the same second, the one with the highest number."""
+    """Leads whose current record in the CRM's change log is a sale, with the time they were first sold."""
     return (
         lead_history.groupBy("lead_id")
         .agg(
-            F.max_by("status_id", F.struct("updated_at", "change_id")).alias("current_status"),
+            F.max_by("status_id", current_record_order(*WRITTEN)).alias("current_status"),
             F.min(F.when(F.col("status_id") == success_status, F.col("updated_at"))).alias("closed_at"),
         )
         .where(F.col("current_status") == success_status)

@@ -24,7 +24,7 @@ _TYPES = {
 }
 
 
-def _schema(columns: str) -> StructType:
+def table_schema(columns: str) -> StructType:
     """A nullable StructType from ``"name type, name type, ..."``."""
     fields = []
     for item in columns.split(","):
@@ -34,34 +34,34 @@ def _schema(columns: str) -> StructType:
     return StructType(fields)
 
 
-SESSIONS_SCHEMA = _schema(
+SESSIONS_SCHEMA = table_schema(
     "visitor_id string, visit_date timestamp_ntz, source string, medium string, "
     "campaign string, content string"
 )
 
-LEADS_SCHEMA = _schema(
+LEADS_SCHEMA = table_schema(
     "lead_id string, visitor_id string, created_at timestamp_ntz, amount bigint, "
     "closing_reason string, status_id int"
 )
 
-ADS_SCHEMA = _schema(
+ADS_SCHEMA = table_schema(
     "campaign_date timestamp_ntz, utm_source string, utm_medium string, "
     "utm_campaign string, utm_content string, daily_spent bigint"
 )
 
 # The CRM's change log: the whole lead record after each write.
-LEAD_HISTORY_SCHEMA = _schema(
+LEAD_HISTORY_SCHEMA = table_schema(
     "change_id bigint, lead_id string, updated_at timestamp_ntz, visitor_id string, "
     "created_at timestamp_ntz, amount bigint, closing_reason string, status_id int"
 )
 
-ATTRIBUTION_SCHEMA = _schema(
+ATTRIBUTION_SCHEMA = table_schema(
     "visitor_id string, visit_date timestamp_ntz, utm_source string, utm_medium string, "
     "utm_campaign string, lead_id string, created_at timestamp_ntz, amount bigint, "
     "closing_reason string, status_id int"
 )
 
-DAILY_MART_SCHEMA = _schema(
+DAILY_MART_SCHEMA = table_schema(
     "visit_date date, visitors_count bigint, utm_source string, utm_medium string, "
     "utm_campaign string, total_cost bigint, leads_count bigint, purchases_count bigint, "
     "revenue bigint"

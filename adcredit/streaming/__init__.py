@@ -1,8 +1,5 @@
-"""Keeping stored tables current as rows arrive.
+"""Keeping stored reports current as rows arrive.
 
-``store``       -- stored tables whose partitions a batch replaces, with a commit
-                   manifest per batch (restart-safe, replay-safe).
-``maintainers`` -- per-batch update rules for the attribution table, the daily
-                   funnel, daily spend, the daily cost mart and traffic counts.
-``streams``     -- Structured Streaming sources and the ``foreachBatch`` runner.
+``facts``   -- what the reports need of each raw row, merged in Spark's state store.
+``reports`` -- the streaming query and the stored tables that follow it.
 """

@@ -1,54 +1,87 @@
-"""Structured Streaming upkeep: files arriving in landing folders, a stop and a
-restart from the checkpoint, and the stored reports equal to the batch jobs over
-all files."""
+"""Reports that follow files as they arrive equal the batch jobs over all files, across restarts, late rows and a
+batch that runs twice."""
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from adcredit.operators.attribution import last_paid_click
 from adcredit.operators.marts import daily_cost_mart, daily_funnel
 from adcredit.operators.spend import daily_ad_spend
-from adcredit.streaming.maintainers import MarketingState
-from adcredit.streaming.streams import run_until_caught_up, table_stream, tagged_stream
+from adcredit.operators.traffic import daily_visits_by_channel
+from adcredit.streaming.facts import table_stream
+from adcredit.streaming.reports import LiveReports
 from tests.fixtures import LEADS, SESSIONS, VK_ADS, YA_ADS, frames
 
+TABLES = ("sessions", "leads", "ya_ads", "vk_ads")
+
 
 def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
-def land(spark, landing, piece, sessions, leads, ya, vk):
-    for name, df in frames(spark, sessions, leads, ya, vk).items():
-        df.coalesce(1).write.parquet(os.path.join(landing, name, f"piece-{piece}"))
+def deliver(spark, root, number, kinds, **tables):
+    """Land the tables as new files, and let a new object follow them, as after a restart."""
+    for name, df in frames(spark, **({"sessions": [], "leads": [], "ya": [], "vk": []} | tables)).items():
+        df.coalesce(1).write.parquet(f"{root}/landing/{name}/delivery-{number}")
+    reports = LiveReports(spark, root, kinds, heavy_threshold=3)
+    reports.follow({name: table_stream(spark, f"{root}/landing/{name}/*", name) for name in TABLES})
+    return reports
 
 
-def test_stream_with_restart_equals_batch(spark):
+@pytest.fixture(scope="module")
+def followed(spark):
     root = tempfile.mkdtemp(prefix="adcredit-stream-")
-    landing = os.path.join(root, "landing")
-    checkpoint = os.path.join(root, "checkpoint")
-    state_root = os.path.join(root, "state")
-
-    def run():
-        # The stream reads each table's folder; new files are picked up on restart.
-        streams = {
-            name: table_stream(spark, os.path.join(landing, name, "*"), name)
-            for name in ("sessions", "leads", "ya_ads", "vk_ads")
-        }
-        state = MarketingState(spark, state_root, buckets=2)
-        run_until_caught_up(tagged_stream(streams), state, checkpoint)
-        return state
-
+    kinds = ("clicks", "leads", "spend", "visits")
     # Newest rows first, so older days arrive late.
-    land(spark, landing, 0, SESSIONS[8:], LEADS[5:], YA_ADS[3:], VK_ADS[2:])
-    first = run()
-    assert first.last_batch() >= 0
-    land(spark, landing, 1, SESSIONS[:8], LEADS[:5], YA_ADS[:3], VK_ADS[:2])
-    state = run()
+    deliver(spark, root, 0, kinds, sessions=SESSIONS[8:], leads=LEADS[5:], ya=YA_ADS[3:], vk=VK_ADS[2:])
+    return deliver(spark, root, 1, kinds, sessions=SESSIONS[:8], leads=LEADS[:5], ya=YA_ADS[:3], vk=VK_ADS[:2])
 
+
+def assert_current(spark, reports):
     full = frames(spark)
     attributed = last_paid_click(full["sessions"], full["leads"])
-    assert rows(state.table("attribution")) == rows(attributed)
-    spend = daily_ad_spend(full["ya_ads"], full["vk_ads"])
-    assert rows(state.table("mart")) == rows(daily_cost_mart(daily_funnel(attributed), spend))
+    funnel, spend = daily_funnel(attributed), daily_ad_spend(full["ya_ads"], full["vk_ads"])
+    assert rows(reports.table("attribution")) == rows(attributed)
+    assert rows(reports.table("funnel")) == rows(funnel)
+    assert rows(reports.spend()) == rows(spend)
+    assert rows(reports.table("mart")) == rows(daily_cost_mart(funnel, spend))
+
+
+def test_reports_equal_batch_jobs_after_late_rows_and_a_restart(spark, followed):
+    assert_current(spark, followed)
+    visits = daily_visits_by_channel(frames(spark)["sessions"])
+    assert rows(followed.visits_by_channel().select(*visits.columns)) == rows(visits)
+
+
+def test_a_batch_that_runs_twice_changes_nothing(spark, followed):
+    """Repeats the newest batch from its stored rows, as Spark does after a stop between output and checkpoint."""
+    newest = followed._stored("clicks").agg(F.max("batch")).first()[0]
+    for name in followed.kinds:
+        again = followed._stored(name).where(F.col("batch") == newest).drop("batch")
+        followed._append(name, spark.createDataFrame(again.collect(), again.schema), newest)
+    followed._attribute(newest)
+    followed._refresh_mart(newest)
+    assert_current(spark, followed)
+
+
+def test_heavy_visitors_are_raised_once_with_final_counts(spark):
+    root, found = tempfile.mkdtemp(prefix="adcredit-alerts-"), []
+    for number, hours in enumerate([(0, 1), (5, 6), (10,)]):
+        visits = [("bot", dt.datetime(2024, 3, 1, hour), "yandex", "cpc", "a", None) for hour in hours]
+        reports = deliver(spark, root, number, ("visitor_days",), sessions=visits)
+        found.append([(r.visitor_id, r.visits) for r in reports.heavy_visitors().collect()])
+    assert found == [[], [("bot", 4)], [("bot", 5)]]
+    assert reports._stored("alerts").count() == 1
+
+
+def test_current_lead_records_prefer_closed_ones(spark):
+    root, when = tempfile.mkdtemp(prefix="adcredit-leads-"), dt.datetime(2024, 3, 1)
+    # Invented CRM records: an open snapshot, then the closed deal, then a late repeat of the snapshot.
+    for number, record in enumerate([("7", "v", when, 100, None, 1), ("7", "v", when, 900, "won", 142), ("7", "v", when, 100, None, 1)]):
+        reports = deliver(spark, root, number, ("records",), leads=[record, (None, *record[1:])])
+    assert [(r.lead_id, r.status_id, r.amount) for r in reports.table("records").collect()] == [("7", 142, 900)]

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adcredit.operators import journeys, lead_scoring, timing
+from adcredit.operators import browsing, journeys, lead_scoring, lead_states, timing
 from adcredit.plans.inputs import Tables
 
 #: Leads created from this time on are scored; closed leads before it are learned from.
@@ -52,3 +52,19 @@ def lead_sale_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chance of a sale for every lead created since ``SCORED_FROM``."""
     tables = Tables(spark, tables_dir)
     return lead_scoring.lead_sale_scores(tables.sessions, tables.leads, SCORED_FROM)
+
+
+def lead_status_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many leads were open, won and lost at the end of each day, by the CRM's change log."""
+    return lead_states.lead_status_by_day(Tables(spark, tables_dir).lead_history)
+
+
+def time_to_sale_with_open_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of each source's leads sold within any number of days, with young leads counted fairly."""
+    tables = Tables(spark, tables_dir)
+    return lead_states.time_to_sale(tables.attributed(), tables.lead_history)
+
+
+def browsing_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits less than 30 minutes apart as one browsing session, with the tags that it began with."""
+    return browsing.browsing_sessions(Tables(spark, tables_dir).sessions)

@@ -3,10 +3,13 @@ and the relation between ad spend and organic visits."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from adcredit.operators import traffic
+from adcredit.operators import audiences, traffic
 from adcredit.plans.inputs import Tables
+from adcredit.sources.storage import store_table
 
 
 def daily_visits_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,3 +53,11 @@ def spend_organic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares line of organic visits on spend per ad source."""
     t = Tables(spark, tables_dir)
     return traffic.spend_organic_regression(t.sessions, t.ya_ads, t.vk_ads)
+
+
+def source_audience_overlap(
+    spark: SparkSession, tables_dir: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """How many visitors each two sources share between two days, from stored summaries per day and source."""
+    summaries = store_table(audiences.daily_audiences(Tables(spark, tables_dir).sessions), "daily_audiences")
+    return audiences.audience_overlap(summaries, first, last)

@@ -12,25 +12,29 @@ from adcredit.functions.columns import AD_PLATFORM_SOURCES
 from adcredit.operators.attribution import last_paid_click
 from adcredit.operators.marts import daily_cost_mart, daily_funnel, filter_report
 from adcredit.operators.spend import daily_ad_spend
-from adcredit.sources.readers import day_slices, read_jdbc_table, read_table
-from adcredit.sources.schemas import LEAD_HISTORY_SCHEMA, TABLE_SCHEMAS, UTM
+from adcredit.sources.readers import day_slices, jdbc_day_range, read_jdbc_table, read_table
+from adcredit.sources.schemas import DAY_COLUMNS, LEAD_HISTORY_SCHEMA, TABLE_SCHEMAS, UTM
 
 
 JDBC_PREFIX = "adcredit.jdbc."
+#: Connections that read one table at the same time.
+JDBC_SLICES = 16
 SCHEMAS = TABLE_SCHEMAS | {"lead_history": LEAD_HISTORY_SCHEMA}
 
 
 def _jdbc_table(spark: SparkSession, url: str, name: str) -> DataFrame:
     """Table ``name`` from the database at ``url``.  Connection options come from
     session settings ``adcredit.jdbc.<option>`` (user, password, driver, fetchsize, ...);
-    ``adcredit.jdbc.<table>.dayColumn``, ``.firstDay``, ``.lastDay`` and ``.slices`` cut a
-    table into ranges of days that are read side by side."""
+    The table is read in ``JDBC_SLICES`` ranges of days side by side.  ``adcredit.jdbc.<table>.slices`` sets another number, ``.dayColumn``
+    another column, and ``.firstDay`` with ``.lastDay`` spare the question for the table's first and last day."""
     settings = {k[len(JDBC_PREFIX):]: v for k, v in spark.conf.getAll.items() if k.startswith(JDBC_PREFIX)}
     options = {k: v for k, v in settings.items() if k.split(".")[0] not in SCHEMAS}
-    slices = None
-    if column := settings.get(f"{name}.dayColumn"):
-        first, last = (date.fromisoformat(settings[f"{name}.{day}"]) for day in ("firstDay", "lastDay"))
-        slices = day_slices(column, first, last, int(settings[f"{name}.slices"]))
+    column = settings.get(f"{name}.dayColumn", DAY_COLUMNS[name])
+    if f"{name}.firstDay" in settings:
+        days = tuple(date.fromisoformat(settings[f"{name}.{day}"]) for day in ("firstDay", "lastDay"))
+    else:
+        days = jdbc_day_range(spark, url, name, column, options)
+    slices = day_slices(column, *days, int(settings.get(f"{name}.slices", JDBC_SLICES))) if days else None
     return read_jdbc_table(spark, url, name, SCHEMAS[name], slices, options)
 
 

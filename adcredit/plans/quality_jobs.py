@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adcredit.operators import quality
 from adcredit.plans.inputs import Tables
-from adcredit.sources.schemas import KEY_COLUMNS, TABLE_SCHEMAS
+from adcredit.sources.schemas import DAY_COLUMNS, KEY_COLUMNS, TABLE_SCHEMAS
 from adcredit.sources.storage import new_location, store_table
 
 
@@ -83,16 +83,13 @@ def marketing_tables_ingest(spark: SparkSession, tables_dir: str, out_dir: str |
     return ingest_tables({name: getattr(source, name) for name in TABLE_SCHEMAS}, out_dir)
 
 
-#: The column whose calendar day cuts a table into slices.
-DAY_COLUMNS = {"sessions": "visit_date", "leads": "created_at", "ya_ads": "campaign_date", "vk_ads": "campaign_date"}
-
-
 def database_load_by_day(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the raw tables unchanged and count the rows of each calendar day.  From a ``jdbc:`` location the
-    tables are read in ranges of days side by side, as the session settings say."""
+    tables are read in ranges of days side by side."""
     source = Tables(spark, tables_dir)
     slices = []
-    for name, column in DAY_COLUMNS.items():
+    for name in TABLE_SCHEMAS:
+        column = DAY_COLUMNS[name]
         stored = store_table(getattr(source, name), name, new_location(spark, f"loaded_{name}", out_dir))
         slices.append(
             stored.groupBy(F.lit(name).alias("table_name"), F.to_date(column).alias("load_day"))

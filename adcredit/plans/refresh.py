@@ -17,18 +17,21 @@ from pyspark.sql import functions as F
 from adcredit.operators import attribution, economics, marts, timing
 from adcredit.plans.inputs import Tables
 from adcredit.sources.reports import write_report_csv
-from adcredit.sources.storage import new_location, store_table
+from adcredit.sources.storage import new_location, point_view_to, store_table
 
 
 def build_dashboard_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
     """Store the attribution table, the daily cost mart, the source and campaign
-    dashboard tables, and export the attribution and spend reports.  Returns the
-    stored tables by name (reports as the exported rows)."""
+    dashboard tables, and export the attribution and spend reports.  Returns the stored tables by name.
+
+    Each has a view of that name in the catalog.  Once all are stored, the views turn from the last run's tables to these."""
     tables = Tables(spark, tables_dir)
     stored: dict[str, DataFrame] = {}
+    locations: dict[str, str] = {}
 
     def keep(name: str, df: DataFrame) -> DataFrame:
-        stored[name] = store_table(df, name, new_location(spark, name, out_dir))
+        locations[name] = new_location(spark, name, out_dir)
+        stored[name] = store_table(df, name, locations[name])
         return stored[name]
 
     attributed = keep("last_paid_click_mart", tables.attributed())
@@ -43,8 +46,9 @@ def build_dashboard_tables(spark: SparkSession, tables_dir: str, out_dir: str |
         ("top_attributed_visitors", attribution.top_attributed_visitors(attributed, 10)),
         ("top_daily_campaigns", marts.top_daily_campaigns(mart, 15)),
     ):
-        write_report_csv(top, new_location(spark, name, out_dir), single_file=True)
-        stored[name] = top
+        write_report_csv(keep(name, top.coalesce(1)), new_location(spark, name, out_dir), single_file=True)
+    for name, location in locations.items():
+        point_view_to(spark, name, location, "place" if name == "campaign_scorecard" else None)
     return stored
 
 

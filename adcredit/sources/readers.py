@@ -12,6 +12,7 @@ import os
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adcredit.sources.schemas import ADS_SCHEMA, LEADS_SCHEMA, SESSIONS_SCHEMA, TABLE_SCHEMAS
@@ -96,6 +97,13 @@ def day_slices(column: str, first: date, last: date, slices: int) -> list[str]:
     return [f"({column} < '{starts[0]}' OR {column} IS NULL)", *between, f"{column} >= '{starts[-1]}'"]
 
 
+def jdbc_day_range(spark: SparkSession, url: str, table: str, column: str, properties: dict[str, str] | None = None) -> tuple[date, date] | None:
+    """The first and last calendar day of ``column``, asked of the database; None for a table without days."""
+    query = f"(SELECT MIN({column}) AS first_day, MAX({column}) AS last_day FROM {table}) days"
+    first, last = spark.read.jdbc(url, query, properties=properties or {}).select(F.to_date("first_day"), F.to_date("last_day")).first()
+    return (first, last) if first else None
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,

@@ -74,6 +74,15 @@ TABLE_SCHEMAS = {
     "vk_ads": ADS_SCHEMA,
 }
 
+# The column whose calendar day cuts a table into slices.
+DAY_COLUMNS = {
+    "sessions": "visit_date",
+    "leads": "created_at",
+    "ya_ads": "campaign_date",
+    "vk_ads": "campaign_date",
+    "lead_history": "updated_at",
+}
+
 # Columns whose NULL makes a row unusable as a key, per raw table.
 KEY_COLUMNS = {
     "sessions": ("visitor_id", "visit_date"),

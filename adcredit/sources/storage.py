@@ -74,3 +74,10 @@ def store_table(
     if partition_by:
         stored = stored.select(*df.columns)
     return stored
+
+
+def point_view_to(spark: SparkSession, name: str, location: str, order_by: str | None = None) -> None:
+    """Let the catalog's view ``name`` show the stored table at ``location`` from now on.  Readers
+    who use the name see either the table before or this one whole; earlier files stay."""
+    order = f" ORDER BY {order_by}" if order_by else ""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{location}`{order}")

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import duckdb
 import pytest
 
+from adcredit.plans import inputs
 from adcredit.sources.readers import day_slices
 
 
@@ -22,3 +23,13 @@ def test_day_slices_have_no_gap_and_no_overlap(slices):
     con.execute("INSERT INTO visits SELECT visit_date + INTERVAL 86399999999 MICROSECOND FROM visits")
     hits = " + ".join(f"coalesce(({c})::INT, 0)" for c in conditions)
     assert con.execute(f"SELECT min({hits}), max({hits}) FROM visits").fetchone() == (1, 1)
+
+
+def test_tables_are_read_in_slices_without_any_setting(spark, monkeypatch):
+    """No database runs here: the two functions that would ask one are replaced."""
+    monkeypatch.setattr(inputs, "jdbc_day_range", lambda spark, url, table, column, options: (date(2024, 3, 1), date(2024, 5, 31)))
+    monkeypatch.setattr(inputs, "read_jdbc_table", lambda spark, url, table, schema, slices, options: slices)
+    slices = inputs.Tables(spark, "jdbc:made-up").leads
+    assert len(slices) == inputs.JDBC_SLICES and "created_at" in slices[0]
+    monkeypatch.setattr(inputs, "jdbc_day_range", lambda *_: None)
+    assert inputs.Tables(spark, "jdbc:made-up").leads is None

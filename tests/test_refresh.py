@@ -6,6 +6,7 @@ import os
 
 from adcredit.plans.refresh import build_dashboard_tables
 from adcredit.plans.sql import reference_query
+from tests.fixtures import SESSIONS, write_tables
 from tests.oracle import assert_same_rows
 
 
@@ -23,3 +24,11 @@ def test_refresh_matches_reference_sql(spark, data_root, out_dir):
         ordered = name in ("campaign_scorecard", "top_attributed_visitors", "top_daily_campaigns")
         assert_same_rows(stored[name], tables_dir, reference_query(name), ordered=ordered)
     assert len(os.listdir(out_dir)) == 6
+
+
+def test_a_second_run_replaces_the_reports(spark, out_dir):
+    folders = [write_tables(spark, f"{out_dir}/raw-{run}", **rows) for run, rows in enumerate([{}, {"ya": [], "sessions": SESSIONS[:6]}])]
+    for folder in folders:
+        for name, table in build_dashboard_tables(spark, folder, f"{out_dir}/reports").items():
+            assert spark.table(name).collect() == table.collect(), name
+    assert spark.table("last_paid_click_mart").count() < len({row[0] for row in SESSIONS})

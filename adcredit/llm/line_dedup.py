@@ -162,7 +162,8 @@ class LineIndex:
         """``docs`` (which the index must hold) with every shared line kept only in the
         smallest document holding it, plus ``n_lines`` (before) and ``n_dropped``."""
         held = store_table(self.references.join(self.repeated, KEY), "shared_lines")
-        first = held.groupBy(*KEY).agg(F.min("doc_id").alias("first_doc"))
+        # Stored, so that the join shuffles both tables itself and can split a very common line over several tasks.
+        first = store_table(held.groupBy(*KEY).agg(F.min("doc_id").alias("first_doc")), "first_holders")
         repeats = held.join(first, KEY).where("doc_id > first_doc")
         clean = docs.drop("n_lines", "n_dropped")
         drop, doc, text_hash = free_names(clean, "drop", "doc", "text_hash")

@@ -1,9 +1,12 @@
 """The main text of web pages.
 
 A page is cut into a flat list of text blocks at its block elements.  Each block is described by its
-number of words, the share of them inside links, the same two figures of the blocks before and after it, and
-what its surroundings call themselves (an article, or a menu, advert, comment and the like).  A
-decision tree, trained on the blocks of ``training_pages.html``, tells main text from the rest.
+number of words and the share of them inside links, the same two figures of the blocks before and after it,
+and how much of the page's text lies beside it in the same container.  Elements made for menus, headers,
+footers and the like count too, and so do class and id names, weakly: a name such as "comments" says
+little about an element that holds most of the page.  A decision tree, trained on the blocks of
+``training_pages.html``, tells main text from the rest.  It sees every page a second time without names, so it
+can do without them.
 
 Character references are decoded, white space within a block becomes one space, and the kept blocks are
 joined by line breaks in page order.  NULL and empty pages, and pages with markup only, have an
@@ -30,20 +33,31 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
 HIDDEN = set("script style title noscript template svg math iframe object select textarea button".split())
 #: Elements without an end tag.
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements and words in class and id names that surround other things than the main text.
+#: Elements made for other things than the main text.
+ASIDE = set("aside dialog fieldset footer form header menu nav".split())
+MAIN = set("article main".split())
+#: Words in class and id names of elements that mostly hold other things than the main text.
 BESIDE = set(
     "ad ads advert advertisement alert aside banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright "
     "disclaimer discussion footer form gdpr header legal login masthead menu modal nav navbar navigation newsletter notice notices "
     "pagination popup promo promotion recommended related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe "
     "tags teaser toolbar widget".split()
 )
-MAIN = set("article main".split())
-#: Elements that hold a whole page or article, whatever they are called.
-FRAMES = MAIN | {"html", "body"}
+#: Names of elements that mostly hold the main text.
+CENTRAL = set("article body content entry main page post story text".split())
+#: Elements that only divide the text of the container around them.
+DIVIDERS = set(
+    "blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre section summary table tbody td tfoot th thead tr ul".split()
+)
 #: Block elements that end an open paragraph.
 ENDS_PARAGRAPH = set(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()
 )
+NO_NAME = float("inf")
+#: More words than these say nothing more about a block.
+LONG_BLOCK = 20
+#: Fewer blocks than these are no ground for a split.
+LEAST_BLOCKS = 2
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -54,41 +68,59 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""\b(class|id|role|data-main)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+))?""", re.IGNORECASE)
 
 
+class Element:
+    """An open element.  ``words`` counts the words outside links in all of it, ``beside`` those of its own run of text, and
+    ``named`` those of the smallest element from here outwards whose name speaks against main text."""
+
+    __slots__ = ("parent", "tag", "aside", "article", "marked", "doubted", "divided", "run", "words", "beside", "named")
+
+    def __init__(self, tag: str, attributes: str = "", parent: Element | None = None):
+        self.parent, self.tag = parent, tag
+        self.divided, self.words, self.beside, self.named = False, 0, 0, NO_NAME
+        self.doubted, self.marked = _names(attributes)
+        self.doubted &= tag not in ("html", "body")
+        self.article, self.aside = tag in MAIN, tag in ASIDE
+        self.run = self
+        if parent:
+            # An article's own header holds its title.
+            self.aside = parent.aside or (self.aside and not (tag == "header" and parent.article))
+            self.article |= parent.article
+            self.marked |= parent.marked
+            self.run = parent.run if tag in DIVIDERS else self
+
+    def container(self) -> Element:
+        """The element whose run of text a block in this one belongs to."""
+        return self.run if self.divided or not self.parent else self.parent.run
+
+
 class Block(NamedTuple):
     text: str
     words: int
     linked: int
-    beside: bool
-    article: bool
-    marked: bool
-
-
-class Element(NamedTuple):
-    """An open element; the last three hold for everything inside it."""
-
-    tag: str
-    beside: bool = False
-    article: bool = False
-    marked: bool = False
+    element: Element
+    container: Element
 
 
 @lru_cache(10_000)
-def _open(tag: str, attributes: str, parent: Element) -> Element:
-    names, marked = {tag}, False
+def _names(attributes: str) -> tuple[bool, bool]:
+    """Whether an element is named like something beside the main text, and whether it is marked as main text."""
+    beside = central = marked = False
     for key, value in ATTRIBUTE.findall(attributes):
         if key.lower() == "data-main":
             marked = True
-        else:
-            names.update(word.lower() for word in NAME.findall(value))
-    # An article's own header holds its title.
-    beside = bool(names & BESIDE) and tag not in FRAMES and not (tag == "header" and parent.article)
-    return Element(tag, parent.beside or beside, parent.article or tag in MAIN, parent.marked or marked)
+            continue
+        for name in value.strip("\"'").split():
+            words = {word.lower() for word in NAME.findall(name)}
+            beside |= bool(words & BESIDE)
+            central |= bool(words & CENTRAL) and not words & BESIDE
+    return beside and not central, marked
 
 
 def blocks(html: str | None) -> list[Block]:
     """The text blocks of a page, in order."""
     html, found, at = html or "", [], 0
     opened = [Element("")]
+    elements = opened[:]
     parts: list[str] = []
     linked: list[str] = []
     links = 0
@@ -97,7 +129,11 @@ def blocks(html: str | None) -> list[Block]:
         words = "".join(parts).split()
         if words:
             count = min(len("".join(linked).split()), len(words))
-            found.append(Block(" ".join(words), len(words), count, *opened[-1][1:]))
+            container = opened[-1].container()
+            if not opened[-1].aside:
+                container.beside += len(words) - count
+            opened[-1].words += len(words) - count
+            found.append(Block(" ".join(words), len(words), count, opened[-1], container))
         parts.clear()
         linked.clear()
 
@@ -125,6 +161,7 @@ def blocks(html: str | None) -> list[Block]:
                 end = re.compile(f"</{tag}\\b[^>]*(?:>|\\Z)", re.IGNORECASE).search(html, at)
                 at = end.end() if end else len(html)
         elif tag not in INLINE and (tag not in EMPTY or tag == "hr"):
+            opened[-1].divided |= not closing
             end_block()
             if closing:
                 depth = next((i for i in range(len(opened) - 1, 0, -1) if opened[i].tag == tag), None)
@@ -135,18 +172,32 @@ def blocks(html: str | None) -> list[Block]:
                 while tag in ENDS_PARAGRAPH and opened[-1].tag == "p":
                     opened.pop()
                 if tag != "hr" and not attributes.endswith("/>"):
-                    opened.append(_open(tag, attributes, opened[-1]))
+                    opened.append(Element(tag, attributes, opened[-1]))
+                    elements.append(opened[-1])
     end_block()
+    for element in reversed(elements[1:]):
+        element.parent.words += element.words
+    for element in elements[1:]:
+        element.named = min(element.parent.named, element.words if element.doubted else NO_NAME)
     return found
 
 
-def features(pages: list[list[Block]]) -> np.ndarray:
-    """One row per block: surroundings, words and link density of it and its neighbours."""
+def features(pages: list[list[Block]], names: bool = True) -> np.ndarray:
+    """One row per block: how much text its container holds against the largest one, the share of the smallest element around
+    it whose name speaks against it (1 without such a name), whether an article element holds it, and the words and link
+    density of it and its neighbours.  On pages with an article element only the text in there counts."""
     rows = []
     for found in pages:
-        own = [(0, 0.0), *((block.words, block.linked / block.words) for block in found), (0, 0.0)]
-        rows += [(b.beside, b.article, *own[i + 1], *own[i], *own[i + 2]) for i, b in enumerate(found)]
-    return np.array(rows, "f8").reshape(-1, 8)
+        own = [(0, 0.0), *((min(block.words, LONG_BLOCK), block.linked / block.words) for block in found), (0, 0.0)]
+        article = any(block.element.article and not block.element.aside for block in found)
+        counts = [not block.element.aside and block.element.article >= article for block in found]
+        largest = max((block.container.beside for block, counted in zip(found, counts) if counted), default=0) or 1
+        total = sum(block.words - block.linked for block, counted in zip(found, counts) if counted) or 1
+        for i, (block, counted) in enumerate(zip(found, counts)):
+            beside = block.container.beside / largest if counted else 0.0
+            named = min(block.element.named, total) / total if names else 1.0
+            rows.append((beside, named, counted and article, *own[i + 1], *own[i], *own[i + 2]))
+    return np.array(rows, "f8").reshape(-1, 9)
 
 
 class DecisionTree:
@@ -162,6 +213,8 @@ class DecisionTree:
             values = np.unique(rows[:, feature])
             for cut in (values[1:] + values[:-1]) / 2:
                 low = rows[:, feature] < cut
+                if min(low.sum(), (~low).sum()) < LEAST_BLOCKS:
+                    continue
                 shares = labels[low].mean(), labels[~low].mean()
                 impurity = low.mean() * shares[0] * (1 - shares[0]) + (1 - low.mean()) * shares[1] * (1 - shares[1])
                 if impurity < best:
@@ -184,7 +237,8 @@ class DecisionTree:
 def block_classifier() -> DecisionTree:
     pages = resources.files(__package__).joinpath("training_pages.html").read_text(encoding="utf-8")
     found = [blocks(page) for page in re.split(r"\n=+\n", pages)]
-    return DecisionTree(features(found), np.array([block.marked for page in found for block in page]))
+    labels = np.array([block.element.marked for page in found for block in page])
+    return DecisionTree(np.concatenate([features(found), features(found, names=False)]), np.tile(labels, 2))
 
 
 def main_texts(pages: Iterable[str | None]) -> list[str]:

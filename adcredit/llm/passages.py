@@ -10,7 +10,9 @@ Such a string can begin anywhere, and most begin only once, so the work is narro
    brings equal strings together, and each learns the smallest document that holds it.
 4. Each block takes the answers back and cuts its texts.
 
-A run that a third of all documents share is one row per block, so no task sees all its copies.
+A run that a third of all documents share is one row per block, so no task sees all its copies.  A phrase amid ever new text
+gives its key a different run in each document.  The runs of such common keys are taken apart, and each string gets the hash of all
+its bytes as its key, which spreads them over all buckets.
 
 Strings are compared as UTF-8 bytes and never reach across documents.  NULL texts are empty.  Rows with one doc_id do not
 remove each other's text.  A NULL doc_id counts as larger than all others."""
@@ -30,9 +32,14 @@ from adcredit.sources.storage import store_table
 
 BLOCK_BYTES = 4 << 20
 PART = 16
+#: Strings that can share a part, and the usual bytes of a run.
+STRINGS = DEPTH - PART + 1
+RUN_BYTES = 70
 #: Keys and bytes that one task compares at once.
 BUCKET_KEYS = 4 << 20
 BUCKET_BYTES = 3 << 20
+#: A key with about this many different runs or more is common (each block rounds its count down to a power of two).
+COMMON_RUNS = 4_096
 GAP = b"\xff"  # never part of UTF-8 text
 NO_ID = np.iinfo("i8").max
 
@@ -105,11 +112,32 @@ class Block:
         self.begin, self.key = begin[inside], keys[begin[inside]]
         self.doc = self.ids[long][text[inside]]
 
-    def keep(self, keys: np.ndarray) -> None:
-        """Forget the runs whose key is not among the sorted ``keys``."""
-        at = np.minimum(np.searchsorted(keys, self.key), max(len(keys) - 1, 0))
-        kept = keys[at] == self.key if len(keys) else np.zeros(len(self.key), bool)
+    def keep(self, keys: np.ndarray, common: np.ndarray) -> None:
+        """Forget the runs whose key is not among ``keys``, and take those with ``common`` keys apart."""
+        kept = np.isin(self.key, keys)
         self.begin, self.count, self.key, self.doc = (x[kept] for x in (self.begin, self.count, self.key, self.doc))
+        apart = np.isin(self.key, common)
+        if apart.any():
+            size = self.count[apart]
+            begin = np.repeat(self.begin[apart] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            self.begin = np.append(self.begin[~apart], begin)
+            self.doc = np.append(self.doc[~apart], np.repeat(self.doc[apart], size))
+            self.count = np.append(self.count[~apart], np.ones(len(begin), "i8"))
+            self.key = np.append(self.key[~apart], self._whole_hash(begin))
+
+    def _whole_hash(self, begin: np.ndarray) -> np.ndarray:
+        """The hash of all ``DEPTH`` bytes from each position on."""
+        words, found = words_at(np.frombuffer(self.data, "u1")), np.zeros(len(begin), "u8")
+        for depth in (*range(0, DEPTH - 8, 8), DEPTH - 8):
+            found = (found ^ words[begin + depth]) * np.uint64(0x9E3779B97F4A7C15)
+            found ^= found >> np.uint64(32)
+        return found
+
+    def run_ends(self) -> np.ndarray:
+        """A number for each run from its first and last bytes, by which to tell different runs apart roughly."""
+        data, eight = np.frombuffer(self.data, "u1"), np.arange(8)
+        first, last = (data[at[:, None] + eight].view("u8")[:, 0] for at in (self.begin, self.begin + self.count + DEPTH - 9))
+        return first * np.uint64(0x9E3779B97F4A7C15) + last
 
     def distinct_runs(self, buckets: int) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
         """The different runs, ordered by bucket: their bytes, smallest documents and buckets;
@@ -134,43 +162,66 @@ def _by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, int, int]]:
 
 
 def _keys_of(buckets: int):
-    """Per block and bucket the sorted keys, and whether two documents of the block have them."""
+    """Per block and bucket the sorted keys, each with a byte: the lowest bit says whether two documents of the block have
+    it, the others hold the binary logarithm of its number of different runs."""
 
     def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 block = Block(row.ids, row.sizes, row.data)
-                order = np.lexsort((block.doc, block.key))
-                key, doc = block.key[order], block.doc[order]
-                first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else order
-                several = doc[first] != doc[np.append(first[1:], len(key)) - 1] if len(key) else np.zeros(0, bool)
-                key = key[first]
+                if not len(block.key):
+                    continue
+                ends = block.run_ends()
+                order = np.lexsort((ends, block.key))
+                key, doc, ends = block.key[order], block.doc[order], ends[order]
+                first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+                several = np.minimum.reduceat(doc, first) != np.maximum.reduceat(doc, first)
+                new = np.r_[True, (key[1:] != key[:-1]) | (ends[1:] != ends[:-1])]
+                runs = np.log2(np.add.reduceat(new.astype("i8"), first)).astype("u1")
+                key, notes = key[first], 2 * runs + several
                 bucket = (key >> np.uint64(40)).astype("i8") % buckets
                 order = np.argsort(bucket, kind="stable")
-                found = [(b, row.block, key[order[i:j]].tobytes(), several[order[i:j]].tobytes()) for b, i, j in _by_bucket(bucket[order])]
-                yield pd.DataFrame(found, columns=["bucket", "block", "keys", "several"])
+                found = [
+                    (b, row.block, key[order[i:j]].tobytes(), notes[order[i:j]].astype("u1").tobytes()) for b, i, j in _by_bucket(bucket[order])
+                ]
+                yield pd.DataFrame(found, columns=["bucket", "block", "keys", "notes"])
 
     return sent
 
 
-def _shared_keys(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each block, its keys that another document has too."""
-    keys = np.frombuffer(b"".join(rows["keys"]), "u8")
-    several = np.frombuffer(b"".join(rows["several"]), "?")
-    order = np.argsort(keys, kind="stable")
-    same = keys[order[1:]] == keys[order[:-1]]
-    shared = np.zeros(len(keys), bool)
-    shared[order] = np.r_[False, same] | np.r_[same, False]
-    # A key that one block has twice is in that block only once here.
-    shared |= several
-    ends = np.cumsum(rows["keys"].map(len).to_numpy() // 8)
-    parts = [keys[a:b][shared[a:b]] for a, b in zip(np.r_[0, ends[:-1]], ends)]
-    return pd.DataFrame({"block": rows["block"], "keys": [p.tobytes() for p in parts], "n": [len(p) for p in parts]})
+def _shared_keys(common_runs: int):
+    """For each block, its keys that another document has too, the common ones among them, and about how many bytes
+    their runs have."""
+
+    def shared_keys(rows: pd.DataFrame) -> pd.DataFrame:
+        keys = np.frombuffer(b"".join(rows["keys"]), "u8")
+        notes = np.frombuffer(b"".join(rows["notes"]), "u1")
+        runs = np.left_shift(1, notes >> 1, dtype="i8")
+        order = np.argsort(keys, kind="stable")
+        first = np.flatnonzero(np.r_[True, keys[order[1:]] != keys[order[:-1]]])
+        sizes = np.diff(np.append(first, len(keys)))
+        shared, common = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+        shared[order] = np.repeat(sizes > 1, sizes)
+        # A key that one block has twice is in that block only once here.
+        shared |= (notes & 1).astype(bool)
+        common[order] = np.repeat(np.add.reduceat(runs[order], first) >= common_runs, sizes)
+        common &= shared
+        size = np.where(common, runs * STRINGS * DEPTH, RUN_BYTES) * shared
+        ends = np.cumsum(rows["keys"].map(len).to_numpy() // 8)
+        spans = list(zip(np.r_[0, ends[:-1]], ends))
+        return pd.DataFrame({
+            "block": rows["block"],
+            "keys": [keys[a:b][shared[a:b]].tobytes() for a, b in spans],
+            "common": [keys[a:b][common[a:b]].tobytes() for a, b in spans],
+            "size": [int(size[a:b].sum()) for a, b in spans],
+        })
+
+    return shared_keys
 
 
 def _block_with_keys(row: object) -> Block:
     block = Block(row.ids, row.sizes, row.data)
-    block.keep(np.sort(np.frombuffer(b"".join(row.keys), "u8")))
+    block.keep(*(np.frombuffer(b"".join(keys), "u8") for keys in (row.keys, row.common)))
     return block
 
 
@@ -251,20 +302,21 @@ def _texts_without(block: Block, gone: np.ndarray) -> pd.DataFrame:
     return found.assign(doc_id=found["doc_id"].astype("Int64").mask(found["doc_id"] == NO_ID))
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, common_runs: int = COMMON_RUNS) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``removed`` (start and end of each removed run of bytes) and
-    ``kept``, the remaining bytes joined (a cut can fall within a character)."""
+    ``kept``, the remaining bytes joined (a cut can fall within a character).  ``common_runs`` changes how the work is spread, never the result."""
     packed = docs.select("doc_id", "text").mapInPandas(_blocks, "ids binary, sizes binary, data binary")
     blocks = store_table(packed.withColumn("block", F.monotonically_increasing_id()), "text_blocks")
     count = blocks.count()
     # A text has a key for about every 18 bytes.
     buckets = max(1, count * BLOCK_BYTES // 18 // BUCKET_KEYS)
-    keys = blocks.mapInPandas(_keys_of(buckets), "bucket long, block long, keys binary, several binary")
-    shared = store_table(keys.groupBy("bucket").applyInPandas(_shared_keys, "block long, keys binary, n long"), "shared_keys")
-    # A run has about 70 bytes.
-    buckets = max(1, (shared.agg(F.sum("n")).first()[0] or 0) * 70 // BUCKET_BYTES)
-    wanted = blocks.join(shared.groupBy("block").agg(F.collect_list("keys").alias("keys")), "block", "left")
-    wanted = wanted.withColumn("keys", F.coalesce("keys", F.array().cast("array<binary>")))
+    keys = blocks.mapInPandas(_keys_of(buckets), "bucket long, block long, keys binary, notes binary")
+    found = keys.groupBy("bucket").applyInPandas(_shared_keys(common_runs), "block long, keys binary, common binary, size long")
+    shared = store_table(found, "shared_keys")
+    buckets = max(1, (shared.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES)
+    lists = [F.collect_list(c).alias(c) for c in ("keys", "common")]
+    wanted = blocks.join(shared.groupBy("block").agg(*lists), "block", "left")
+    wanted = wanted.withColumns({c: F.coalesce(c, F.array().cast("array<binary>")) for c in ("keys", "common")})
     runs = wanted.mapInPandas(_runs_of(buckets), "bucket long, block long, runs binary, docs binary")
     holders = runs.groupBy("bucket").applyInPandas(_smallest_holders, "block long, bucket long, holders binary")
     answers = holders.groupBy("block").agg(F.collect_list(F.struct("bucket", "holders")).alias("answers"))

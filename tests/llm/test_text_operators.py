@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,7 +135,8 @@ def test_suffix_array_orders_by_prefix():
         assert len(prefixes) == size and prefixes == sorted(prefixes)
 
 
-def test_passages_match_brute_force(docs, rows):
+@pytest.mark.parametrize("common_runs", [0, passages.COMMON_RUNS])
+def test_passages_match_brute_force(docs, rows, common_runs):
     seen, want = {}, {}
     for doc_id, text, *_ in rows:
         data = (text or "").encode()
@@ -143,11 +145,28 @@ def test_passages_match_brute_force(docs, rows):
             if seen.setdefault(data[i : i + DEPTH], doc_id) < doc_id:
                 gone[i : i + DEPTH] = b"\1" * DEPTH
         want[doc_id] = bytes(c for c, g in zip(data, gone) if not g)
-    got = passages.remove_repeated_passages(docs).collect()
+    got = passages.remove_repeated_passages(docs, common_runs).collect()
     assert {r.doc_id: bytes(r.kept) for r in got} == want
     assert all(r.n_bytes == len(r.kept) + sum(b - a for a, b in r.removed) for r in got)
 
 
+def test_a_common_phrase_is_spread_over_tasks(spark):
+    """A third of 18,000 made-up texts have one phrase amid text of their own."""
+    chance = random.Random(3)
+    phrase = "this phrase of more than fifty bytes stands in very many texts"
+    own = ["".join(chance.choices("abcdefgh ", k=60)) for _ in range(18_000)]
+    texts = [f"{text} {phrase} {text[::-1]}" if i % 3 == 0 else text for i, text in enumerate(own)]
+    batch = pd.DataFrame({"doc_id": range(len(texts)), "text": texts})
+    block = next(passages._blocks(iter([batch])))
+    sent = next(passages._keys_of(1)(iter([block.assign(block=0)])))
+    shared = passages._shared_keys(passages.COMMON_RUNS)(sent)
+    row = next(block.assign(keys=[list(shared["keys"])], common=[list(shared["common"])]).itertuples())
+    buckets = np.bincount(passages._block_with_keys(row).distinct_runs(8)[2], minlength=8)
+    assert buckets.max() < 1.2 * buckets.mean()
+    got = passages.remove_repeated_passages(spark.createDataFrame(batch)).where("doc_id % 3 = 0").collect()
+    assert all((f" {phrase} ".encode() in bytes(r.kept)) == (r.doc_id == 0) for r in got)
+
+
 def test_quality_counts_and_fixed_rules(docs, rows):
     for row in quality_rules.apply_rules(docs).collect():
         text = rows[row.doc_id][1] or ""

@@ -189,6 +189,10 @@ def _keys_of(buckets: int):
     return sent
 
 
+def _runs(notes: np.ndarray) -> np.ndarray:
+    return np.left_shift(1, notes >> 1, dtype="i8")
+
+
 def _shared_keys(common_runs: int):
     """For each block, its keys that another document has too, the common ones among them, and about how many bytes
     their runs have."""
@@ -196,24 +200,27 @@ def _shared_keys(common_runs: int):
     def shared_keys(rows: pd.DataFrame) -> pd.DataFrame:
         keys = np.frombuffer(b"".join(rows["keys"]), "u8")
         notes = np.frombuffer(b"".join(rows["notes"]), "u1")
-        runs = np.left_shift(1, notes >> 1, dtype="i8")
         order = np.argsort(keys, kind="stable")
-        first = np.flatnonzero(np.r_[True, keys[order[1:]] != keys[order[:-1]]])
-        sizes = np.diff(np.append(first, len(keys)))
+        same = keys[order[1:]] == keys[order[:-1]]
         shared, common = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
-        shared[order] = np.repeat(sizes > 1, sizes)
+        shared[order] = np.r_[False, same] | np.r_[same, False]
         # A key that one block has twice is in that block only once here.
         shared |= (notes & 1).astype(bool)
-        common[order] = np.repeat(np.add.reduceat(runs[order], first) >= common_runs, sizes)
-        common &= shared
-        size = np.where(common, runs * STRINGS * DEPTH, RUN_BYTES) * shared
+        # Only the shared keys, which are few, are looked at further.
+        order = order[shared[order]]
+        if len(order):
+            first = np.flatnonzero(np.r_[True, keys[order[1:]] != keys[order[:-1]]])
+            runs = np.add.reduceat(_runs(notes[order]), first)
+            common[order] = np.repeat(runs >= common_runs, np.diff(np.append(first, len(order))))
         ends = np.cumsum(rows["keys"].map(len).to_numpy() // 8)
         spans = list(zip(np.r_[0, ends[:-1]], ends))
         return pd.DataFrame({
             "block": rows["block"],
             "keys": [keys[a:b][shared[a:b]].tobytes() for a, b in spans],
             "common": [keys[a:b][common[a:b]].tobytes() for a, b in spans],
-            "size": [int(size[a:b].sum()) for a, b in spans],
+            "size": [
+                int(RUN_BYTES * shared[a:b].sum() + STRINGS * DEPTH * _runs(notes[a:b][common[a:b]]).sum()) for a, b in spans
+            ],
         })
 
     return shared_keys

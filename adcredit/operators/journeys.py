@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from adcredit.functions.columns import SUCCESS_STATUS, calendar_day, is_paid, same_key, week_start
 from adcredit.operators.attribution import SESSION_TAGS, nulls_last_key
 from adcredit.sources.schemas import UTM
+from adcredit.sources.storage import store_table
 
 #: Removal effects and credits below this are rounding errors.
 SMALLEST_CREDIT = 1e-9
@@ -27,20 +28,19 @@ def _latest(column: str) -> Column:
     return F.max_by(column, F.when(F.col(column).isNotNull(), F.col("at")))
 
 
-def _running(events: DataFrame, name: str, value: Column, running=F.sum, daily=F.sum, backwards: bool = False) -> DataFrame:
-    """``events`` plus column ``name``, a pair: ``running(value)`` within the day up to this event's time (equal times
-    included), and the same over all earlier days, from each day's ``daily(value)``.  ``backwards`` looks at
-    later events and days instead."""
+def _running(events: DataFrame, totals: dict[str, tuple], backwards: bool = False) -> DataFrame:
+    """``events`` plus a column for each of ``totals``, which maps its name to ``(value, running, daily)``.  It holds a pair:
+    ``running(value)`` within the day up to this event's time (equal times included), and the same over all earlier
+    days, from each day's ``daily(value)``.  ``backwards`` looks at later events and days instead."""
     time, day = (F.desc("at"), F.desc("day")) if backwards else (F.asc("at"), F.asc("day"))
     within = Window.partitionBy("visitor_id", "day").orderBy(time).rangeBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy("visitor_id").orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    valued = events.withColumn("_value", value)
-    days = valued.groupBy("visitor_id", "day").agg(daily("_value").alias("_day"))
-    return (
-        valued.withColumn("_within", running("_value").over(within))
-        .join(days.select("visitor_id", "day", running("_day").over(before).alias("_earlier")), ["visitor_id", "day"])
-        .withColumn(name, F.array("_within", "_earlier"))
-        .drop("_value", "_within", "_earlier")
+    valued = events.select("*", *[value.alias(f"_{name}") for name, (value, _, _) in totals.items()])
+    days = valued.groupBy("visitor_id", "day").agg(*[daily(f"_{name}").alias(f"_{name}") for name, (_, _, daily) in totals.items()])
+    earlier = days.select("visitor_id", "day", *[running(f"_{name}").over(before).alias(f"_earlier_{name}") for name, (_, running, _) in totals.items()])
+    found = valued.select("*", *[running(f"_{name}").over(within).alias(f"_within_{name}") for name, (_, running, _) in totals.items()])
+    return found.join(earlier, ["visitor_id", "day"]).select(
+        *events.columns, *[F.array(f"_within_{name}", f"_earlier_{name}").alias(name) for name in totals]
     )
 
 
@@ -71,22 +71,24 @@ def attribution_model_comparison(sessions: DataFrame, leads: DataFrame) -> DataF
     touches = touches.withColumn("tags", F.struct(*UTM)).withColumn(
         "leading", F.when(F.row_number().over(first_of_time) == 1, F.col("tags"))
     )
-    events = touches.unionByName(sales, allowMissingColumns=True).withColumn("day", calendar_day("at"))
-    events = _running(events, "seen", F.col("touches"))
-    events = _running(events, "latest", F.col("leading"), lambda c: F.last(c, ignorenulls=True), _latest)
+    # Stored, so that the visits are read and shuffled once, however many of the steps below need them.
+    events = store_table(touches.unionByName(sales, allowMissingColumns=True).withColumn("day", calendar_day("at")), "buyers_paths")
+    events = _running(events, {
+        "seen": (F.col("touches"), F.sum, F.sum),
+        "latest": (F.col("leading"), lambda c: F.last(c, ignorenulls=True), _latest),
+    })
     events = events.withColumn("n_touches", _added("seen")).withColumn(
         "latest", F.coalesce(F.col("latest")[0], F.col("latest")[1])
     )
+    events = store_table(events.drop("seen", "leading"), "buyers_running_paths")
     credited = (F.col("n_touches") > 0) & F.col("sales").isNotNull()
-    for value in ("sales", "revenue"):
-        part = F.when(credited, F.col(value) / F.col("n_touches"))
-        events = _running(events, f"later_{value}", part, backwards=True)
+    parts_of_sales = {f"later_{value}": (F.when(credited, F.col(value) / F.col("n_touches")), F.sum, F.sum) for value in ("sales", "revenue")}
     first = events.groupBy("visitor_id").agg(
         F.min(F.when(F.col("touches").isNotNull(), F.struct("at", nulls_last_key(*UTM).alias("order"), "tags"))).alias("first"),
         F.sum(F.when(credited, F.col("sales"))).alias("sales"),
         F.sum(F.when(credited, F.col("revenue"))).alias("revenue"),
     )
-    linear = events.where(F.col("touches").isNotNull() & (_added("later_sales") > 0))
+    linear = _running(events, parts_of_sales, backwards=True).where(F.col("touches").isNotNull() & (_added("later_sales") > 0))
     parts = [
         events.where(credited).select(
             F.col("latest").alias("tags"), F.col("sales").alias("last_sales"), F.col("revenue").alias("last_revenue")

@@ -13,7 +13,7 @@ import random
 import pytest
 
 from adcredit.operators.attribution import last_paid_click
-from adcredit.operators.journeys import markov_source_attribution
+from adcredit.operators.journeys import attribution_model_comparison, markov_source_attribution
 from adcredit.operators.lead_scoring import lead_sale_scores
 from adcredit.plans import journey_jobs
 from adcredit.plans.refresh import marketing_reports_run
@@ -78,6 +78,20 @@ def test_source_credits_without_sales(spark):
     assert markov_source_attribution(visits, spark.createDataFrame([], LEADS_SCHEMA)).collect() == []
 
 
+def test_attribution_models_read_the_visits_once(spark):
+    sessions, leads = _invented_tables(random.Random(4))
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    visits = spark.createDataFrame(sessions, SESSIONS_SCHEMA).mapInPandas(counted, SESSIONS_SCHEMA)
+    assert attribution_model_comparison(visits, spark.createDataFrame(leads, LEADS_SCHEMA)).collect()
+    assert seen.value == len(sessions)
+
+
 def test_lead_scores_follow_sources_and_ignore_later_facts(spark):
     day = dt.timedelta(days=1)
     visits = [(f"v{i}", START, "buys" if i % 2 else "never", "cpc", None, None) for i in range(400)]

@@ -43,7 +43,7 @@ def _merged(spark: SparkSession, tables_dir: str, *kinds: str) -> LiveReports:
     for delivery in range(DELIVERIES):
         part = F.pmod(F.xxhash64(F.struct("*")), F.lit(DELIVERIES)) == delivery
         for name in _tables_of(kinds):
-            getattr(source, name).where(part).write.parquet(f"{root}/landing/{name}/delivery-{delivery}")
+            getattr(source, name).where(part).write.option("compression", "zstd").parquet(f"{root}/landing/{name}/delivery-{delivery}")
         reports = LiveReports(spark, root, kinds)
         reports.follow({name: table_stream(spark, f"{root}/landing/{name}/*", name) for name in _tables_of(kinds)})
     return reports

@@ -21,7 +21,7 @@ from adcredit.operators.timing import current_record_order
 from adcredit.sources.schemas import LEADS_SCHEMA, TABLE_SCHEMAS, UTM
 
 KEYS = ("kind", "id", "day", *UTM, "platform", "lead")
-MERGED = {"click": F.min, "record": F.max, "spent": F.sum, "visits": F.sum}
+MERGED = {"click": F.min, "has_leads": F.max, "record": F.max, "spent": F.sum, "visits": F.sum}
 #: Later than any visit; the time left until then falls as visits get newer, and a NULL stays first.
 FAR = "TIMESTAMP_NTZ'9999-12-31 00:00:00'"
 
@@ -36,6 +36,11 @@ def _leads(leads: DataFrame) -> DataFrame:
     return leads.where("visitor_id IS NOT NULL").select(F.col("visitor_id").alias("id"), F.struct(*LEADS_SCHEMA.fieldNames()).alias("lead"))
 
 
+def _visitors_with_leads(leads: DataFrame) -> DataFrame:
+    """Joins the visitor's clicks, so that a batch with a new lead also brings the visitor's latest click."""
+    return leads.where("visitor_id IS NOT NULL").select(F.col("visitor_id").alias("id"), F.lit(True).alias("has_leads"))
+
+
 def _records(leads: DataFrame) -> DataFrame:
     record = F.struct(current_record_order().alias("rank"), F.struct(*LEADS_SCHEMA.fieldNames()).alias("lead"))
     return leads.where("lead_id IS NOT NULL").select(F.col("lead_id").alias("id"), record.alias("record"))
@@ -58,7 +63,7 @@ def _visitor_days(sessions: DataFrame) -> DataFrame:
 
 #: Kind of fact -> the tables it comes from, each with the function that finds it there.
 SOURCES = {
-    "clicks": {"sessions": _clicks},
+    "clicks": {"sessions": _clicks, "leads": _visitors_with_leads},
     "leads": {"leads": _leads},
     "records": {"leads": _records},
     "spend": {"ya_ads": _spend("ya_ads"), "vk_ads": _spend("vk_ads")},

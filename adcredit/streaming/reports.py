@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from adcredit.functions.columns import calendar_day, is_paid
 from adcredit.operators.attribution import with_first_leads
@@ -27,7 +27,7 @@ from adcredit.streaming.facts import merged_facts
 
 TAGS = "utm_source string, utm_medium string, utm_campaign string"
 SCHEMAS = {
-    "clicks": table_schema(f"visitor_id string, visit_date timestamp_ntz, {TAGS}"),
+    "clicks": StructType([*table_schema(f"visitor_id string, visit_date timestamp_ntz, {TAGS}").fields, StructField("has_leads", BooleanType())]),
     "leads": LEADS_SCHEMA,
     "records": LEADS_SCHEMA,
     "spend": table_schema(f"platform string, campaign_date date, {TAGS}, total_cost bigint"),
@@ -41,7 +41,7 @@ SCHEMAS = {
 BATCH = StructField("batch", LongType())
 #: Table -> how its columns are called among the merged facts.
 FACT_COLUMNS = {
-    "clicks": ["id", "click.visit.*"],
+    "clicks": ["id", "click.visit.*", "has_leads"],
     "leads": ["lead.*"],
     "records": ["record.lead.*"],
     "spend": ["platform", "day", *UTM, "spent"],
@@ -92,7 +92,7 @@ class LiveReports:
     # -- stored tables ---------------------------------------------------------------
 
     def _append(self, name: str, rows: DataFrame, batch: int) -> None:
-        rows.withColumn("batch", F.lit(batch).cast("long")).write.mode("append").partitionBy("batch").parquet(f"{self.root}/{name}")
+        rows.withColumn("batch", F.lit(batch).cast("long")).write.mode("append").option("compression", "zstd").partitionBy("batch").parquet(f"{self.root}/{name}")
 
     def _stored(self, name: str) -> DataFrame:
         # Appending nothing makes the folder if there is none yet.
@@ -117,21 +117,24 @@ class LiveReports:
             self._raise_alerts(batch)
 
     def _attribute(self, batch: int) -> None:
-        """Attribute the visitors with a new click or lead, and rebuild the funnel of the days that this changes."""
-        clicks, leads, attributed = (self._stored(name) for name in ("clicks", "leads", "attribution"))
+        """Attribute the visitors with a new click or lead, and rebuild the funnel of the days that this changes.
+
+        The batch holds the latest click of each of them.  Only those who ever left a lead take part in the join with leads."""
         now = F.col("batch") == batch
-        visitors = clicks.where(now).select("visitor_id").union(leads.where(now).select("visitor_id")).distinct()
-        winners = newest_rows(among(clicks, "visitor_id", visitors), "visitor_id")
-        self._append("attribution", with_first_leads(winners, among(leads, "visitor_id", visitors).drop("batch")), batch)
-
-        attributed = self._stored("attribution")
-        after = attributed.where(now).drop("batch")
-        before = newest_rows(among(attributed.where(F.col("batch") < batch), "visitor_id", visitors), "visitor_id")
-        moved = before.subtract(after).union(after.subtract(before))
-        days = moved.select(calendar_day("visit_date").alias("visit_date")).distinct()
-        current = newest_rows(attributed, "visitor_id").withColumn("day", calendar_day("visit_date"))
-        funnel = daily_funnel(among(current, "day", days).drop("day"))
-        self._append("funnel", funnel.unionByName(days, allowMissingColumns=True), batch)
+        clicks = self._stored("clicks").where(now & is_paid("utm_medium")).drop("batch")
+        with_leads = with_first_leads(clicks.where("has_leads").drop("has_leads"), self._stored("leads"))
+        self._append("attribution", with_leads.unionByName(clicks.where("has_leads IS NULL").drop("has_leads"), allowMissingColumns=True), batch)
+
+        # Dealt out by visitor before anything else, so that Spark shuffles the table once for both uses below.
+        counted = [column for column in ATTRIBUTION_SCHEMA.names if column not in ("created_at", "closing_reason")]
+        attributed = self._stored("attribution").select(*counted, "batch").repartition("visitor_id")
+        row = F.struct(*counted[1:])
+        before = F.max_by(row, F.when(F.col("batch") < batch, F.col("batch")))
+        changes = attributed.groupBy("visitor_id").agg(F.max_by(row, F.when(now, F.col("batch"))).alias("after"), before.alias("before"))
+        moved = changes.where("after IS NOT NULL AND NOT after <=> before").select(F.explode(F.array_compact(F.array("after", "before"))).alias("row"))
+        days = moved.select(calendar_day("row.visit_date").alias("visit_date")).distinct()
+        funnel = daily_funnel(newest_rows(attributed, "visitor_id"))
+        self._append("funnel", among(funnel, "visit_date", days).unionByName(days, allowMissingColumns=True), batch)
 
     def _refresh_mart(self, batch: int) -> None:
         """Rebuild the mart of the days whose funnel or spend changed."""

@@ -69,6 +69,16 @@ def test_a_batch_that_runs_twice_changes_nothing(spark, followed):
     assert_current(spark, followed)
 
 
+def test_a_new_lead_brings_the_visitors_latest_click(spark):
+    root, kinds = tempfile.mkdtemp(prefix="adcredit-clicks-"), ("clicks", "leads")
+    visits = [(visitor, dt.datetime(2024, 3, day), "vk", "cpc", "a", None) for visitor, day in [("v", 1), ("v", 2), ("w", 1)]]
+    deliver(spark, root, 0, kinds, sessions=visits)
+    reports = deliver(spark, root, 1, kinds, leads=[("7", "v", dt.datetime(2024, 3, 3), 100, "won", 142)])
+    newest = reports._stored("clicks").where("batch = 1")
+    assert [(r.visitor_id, r.visit_date.day) for r in newest.collect()] == [("v", 2)]
+    assert {(r.visitor_id, r.visit_date.day, r.lead_id) for r in reports.table("attribution").collect()} == {("v", 2, "7"), ("w", 1, None)}
+
+
 def test_heavy_visitors_are_raised_once_with_final_counts(spark):
     root, found = tempfile.mkdtemp(prefix="adcredit-alerts-"), []
     for number, hours in enumerate([(0, 1), (5, 6), (10,)]):

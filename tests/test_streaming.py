@@ -79,6 +79,16 @@ def test_a_new_lead_brings_the_visitors_latest_click(spark):
     assert {(r.visitor_id, r.visit_date.day, r.lead_id) for r in reports.table("attribution").collect()} == {("v", 2, "7"), ("w", 1, None)}
 
 
+def test_days_with_the_same_counts_are_not_rewritten(spark):
+    root, kinds, day = tempfile.mkdtemp(prefix="adcredit-days-"), ("clicks", "leads", "spend"), dt.datetime(2024, 3, 1)
+    # Invented records of one lead that differ only in the closing reason; the smaller one counts.
+    deliver(spark, root, 0, kinds, sessions=[("v", day, "vk", "cpc", "a", None)], leads=[("7", "v", day, 100, "won", 142)])
+    reports = deliver(spark, root, 1, kinds, leads=[("7", "v", day, 100, "paid", 142)])
+    assert [r.closing_reason for r in reports.table("attribution").collect()] == ["paid"]
+    assert reports.table("mart").count() == 1
+    assert reports._stored("mart").where("batch = 1").count() == 0
+
+
 def test_heavy_visitors_are_raised_once_with_final_counts(spark):
     root, found = tempfile.mkdtemp(prefix="adcredit-alerts-"), []
     for number, hours in enumerate([(0, 1), (5, 6), (10,)]):

@@ -159,29 +159,37 @@ def path_steps(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     touches = (
         dated.distinct().join(sales, same_key("visitor_id", "buyer"), "left")
         .where(F.col("sold_at").isNull() | (F.col("visit_date") <= F.col("sold_at")))
-        .select(
-            "visitor_id", "visit_date", F.col("sold_at").isNotNull().alias("sold"), calendar_day("visit_date").alias("day"),
-            F.struct(F.lit("source").alias("kind"), F.col("source")).alias("touch"),
-            F.struct("visit_date", F.col("source").isNull().alias("unnamed"), "source").alias("order"),
-        )
+        .select("visitor_id", "visit_date", "source", F.col("sold_at").isNotNull().alias("sold"), calendar_day("visit_date").alias("day"))
+    )
+    in_day = Window.partitionBy("visitor_id", "day").orderBy("visit_date", F.asc_nulls_last("source"))
+    # Stored, so that the visits are joined and sorted once for the steps within days and those between them.
+    touches = store_table(
+        touches.select(
+            "visitor_id", "day", "source", "sold", F.lag("source").over(in_day).alias("previous"),
+            F.lag("day").over(in_day).isNull().alias("begins_day"), F.lead("day").over(in_day).isNull().alias("ends_day"),
+        ),
+        "paid_touches",
     )
 
-    def end(kind: Column) -> Column:
-        return F.struct(kind.alias("kind"), F.lit(None).cast("string").alias("source"))
+    def state(kind: str | Column, source: str | None = None) -> Column:
+        named = F.lit(None).cast("string") if source is None else F.col(source)
+        return F.struct((F.lit(kind) if isinstance(kind, str) else kind).alias("kind"), named.alias("source"))
 
-    in_day = Window.partitionBy("visitor_id", "day").orderBy("order")
-    within = touches.select(F.lag("touch").over(in_day).alias("came_from"), F.col("touch").alias("went_to")).where(
-        F.col("came_from").isNotNull()
-    )
-    days = touches.groupBy("visitor_id", "day").agg(
-        F.min_by("touch", "order").alias("first"), F.max_by("touch", "order").alias("last"), F.first("sold").alias("sold")
+    def step(came_from: Column, went_to: Column) -> Column:
+        return F.struct(came_from.alias("came_from"), went_to.alias("went_to"))
+
+    within = touches.where("NOT begins_day").select(step(state("source", "previous"), state("source", "source")).alias("step"))
+    # Of each day, the path needs only the first and the last touch.
+    path = Window.partitionBy("visitor_id").orderBy("day", "ends_day")
+    linked = touches.where("begins_day OR ends_day").select(
+        "*", F.lag("day").over(path).alias("day_before"), F.lag("source").over(path).alias("source_before"), F.lead("day").over(path).alias("next_day")
     )
-    path = Window.partitionBy("visitor_id").orderBy("day")
-    linked = days.select("*", F.lag("last").over(path).alias("before"), F.lead("day").over(path).alias("next_day"))
-    between = linked.select(F.coalesce("before", end(F.lit("start"))).alias("came_from"), F.col("first").alias("went_to"))
-    outcome = end(F.when(F.col("sold"), F.lit("sale")).otherwise(F.lit("none")))
-    final = linked.where(F.col("next_day").isNull()).select(F.col("last").alias("came_from"), outcome.alias("went_to"))
-    return within.union(between).union(final).groupBy("came_from", "went_to").agg(F.count(F.lit(1)).alias("steps"))
+    came_from = F.when(F.col("day_before").isNull(), state("start")).otherwise(state("source", "source_before"))
+    outcome = state(F.when(F.col("sold"), F.lit("sale")).otherwise(F.lit("none")))
+    between = F.when(F.col("begins_day"), step(came_from, state("source", "source")))
+    final = F.when(F.col("next_day").isNull(), step(state("source", "source"), outcome))
+    steps = within.union(linked.select(F.explode(F.array_compact(F.array(between, final))).alias("step")))
+    return steps.groupBy("step.came_from", "step.went_to").agg(F.count(F.lit(1)).alias("steps"))
 
 
 def removal_effects(steps: list[tuple[tuple, tuple, int]]) -> list[tuple[str | None, float, float]]:

@@ -13,7 +13,7 @@ import random
 import pytest
 
 from adcredit.operators.attribution import last_paid_click
-from adcredit.operators.journeys import attribution_model_comparison, markov_source_attribution
+from adcredit.operators.journeys import attribution_model_comparison, markov_source_attribution, path_steps
 from adcredit.operators.lead_scoring import lead_sale_scores
 from adcredit.plans import journey_jobs
 from adcredit.plans.refresh import marketing_reports_run
@@ -92,6 +92,15 @@ def test_attribution_models_read_the_visits_once(spark):
     assert seen.value == len(sessions)
 
 
+def test_steps_between_sources_are_counted_without_sorting_aggregates(spark):
+    """Such an aggregate holds and sorts all rows of its task."""
+    sessions, leads = _invented_tables(random.Random(5))
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        path_steps(spark.createDataFrame(sessions, SESSIONS_SCHEMA), spark.createDataFrame(leads, LEADS_SCHEMA)).explain()
+    assert "HashAggregate" in text.getvalue() and "SortAggregate" not in text.getvalue()
+
+
 def test_lead_scores_follow_sources_and_ignore_later_facts(spark):
     day = dt.timedelta(days=1)
     visits = [(f"v{i}", START, "buys" if i % 2 else "never", "cpc", None, None) for i in range(400)]

@@ -28,7 +28,7 @@ FAR = "TIMESTAMP_NTZ'9999-12-31 00:00:00'"
 
 def _clicks(sessions: DataFrame) -> DataFrame:
     tagged = sessions.where(is_paid("medium")).select("visitor_id", "visit_date", *[F.col(a).alias(b) for a, b in SESSION_TAGS])
-    newest_first = F.struct(F.expr(f"{FAR} - visit_date").alias("left"), nulls_last_key(*UTM).alias("tags"), F.struct("visit_date", *UTM).alias("visit"))
+    newest_first = F.struct(F.expr(f"{FAR} - visit_date").alias("left"), nulls_last_key(*UTM).alias("tags"))
     return tagged.select(F.col("visitor_id").alias("id"), newest_first.alias("click"))
 
 

@@ -23,7 +23,7 @@ from adcredit.operators.attribution import with_first_leads
 from adcredit.operators.marts import daily_cost_mart, daily_funnel
 from adcredit.operators.spend import combine_platforms
 from adcredit.sources.schemas import ATTRIBUTION_SCHEMA, DAILY_MART_SCHEMA, LEADS_SCHEMA, UTM, table_schema
-from adcredit.streaming.facts import merged_facts
+from adcredit.streaming.facts import FAR, merged_facts
 
 TAGS = "utm_source string, utm_medium string, utm_campaign string"
 SCHEMAS = {
@@ -39,9 +39,9 @@ SCHEMAS = {
     "alerts": table_schema("visit_date date, visitor_id string"),
 }
 BATCH = StructField("batch", LongType())
-#: Table -> how its columns are called among the merged facts.
+#: Table -> where its columns are among the merged facts.
 FACT_COLUMNS = {
-    "clicks": ["id", "click.visit.*", "has_leads"],
+    "clicks": ["id", f"{FAR} - click.left", *[f"click.tags.{tag}" for tag in UTM], "has_leads"],
     "leads": ["lead.*"],
     "records": ["record.lead.*"],
     "spend": ["platform", "day", *UTM, "spent"],
@@ -59,14 +59,19 @@ def newest_rows(rows: DataFrame, *keys: str) -> DataFrame:
 def newest_days(rows: DataFrame) -> DataFrame:
     """The newest batch's rows of each day."""
     newest = rows.groupBy(F.col("visit_date").alias("day")).agg(F.max("batch").alias("newest"))
-    found = rows.join(newest, F.col("visit_date").eqNullSafe(F.col("day")) & (F.col("batch") == F.col("newest")))
+    found = rows.join(F.broadcast(newest), F.col("visit_date").eqNullSafe(F.col("day")) & (F.col("batch") == F.col("newest")))
     return found.where("visitors_count IS NOT NULL").drop("day", "newest", "batch").distinct()
 
 
-def among(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``column`` is in the only column of ``wanted``; NULL matches NULL."""
-    other = wanted.toDF("wanted")
-    return rows.join(other, F.col(column).eqNullSafe(F.col("wanted")), "left_semi")
+def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The days whose rows differ between two tables by day, neither of which holds a row twice."""
+    rows = before.unionByName(after)
+    return rows.groupBy(*rows.columns).count().where("count = 1").select("visit_date").distinct()
+
+
+def on_days(rows: DataFrame, column: str, days: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is one of ``days``; NULL matches NULL.  Days are few, so every task gets them all and the rows stay where they are."""
+    return rows.join(F.broadcast(days.toDF("wanted")), F.col(column).eqNullSafe(F.col("wanted")), "left_semi")
 
 
 class LiveReports:
@@ -92,7 +97,8 @@ class LiveReports:
     # -- stored tables ---------------------------------------------------------------
 
     def _append(self, name: str, rows: DataFrame, batch: int) -> None:
-        rows.withColumn("batch", F.lit(batch).cast("long")).write.mode("append").option("compression", "zstd").partitionBy("batch").parquet(f"{self.root}/{name}")
+        # Straight into the batch's folder: ``partitionBy`` would first sort all rows by their one batch number.
+        rows.write.mode("append").option("compression", "zstd").parquet(f"{self.root}/{name}/batch={batch}")
 
     def _stored(self, name: str) -> DataFrame:
         # Appending nothing makes the folder if there is none yet.
@@ -105,7 +111,7 @@ class LiveReports:
         changes.persist()
         try:
             for kind in self.kinds:
-                changed = changes.where(F.col("kind") == kind).select(*FACT_COLUMNS[kind])
+                changed = changes.where(F.col("kind") == kind).selectExpr(*FACT_COLUMNS[kind])
                 self._append(kind, changed.toDF(*SCHEMAS[kind].names), batch)
         finally:
             changes.unpersist()
@@ -125,22 +131,22 @@ class LiveReports:
         with_leads = with_first_leads(clicks.where("has_leads").drop("has_leads"), self._stored("leads"))
         self._append("attribution", with_leads.unionByName(clicks.where("has_leads IS NULL").drop("has_leads"), allowMissingColumns=True), batch)
 
-        # Dealt out by visitor before anything else, so that Spark shuffles the table once for both uses below.
+        # Each batch holds a visitor once, so merging before the shuffle would only sort the rows once more.
         counted = [column for column in ATTRIBUTION_SCHEMA.names if column not in ("created_at", "closing_reason")]
-        attributed = self._stored("attribution").select(*counted, "batch").repartition("visitor_id")
-        row = F.struct(*counted[1:])
-        before = F.max_by(row, F.when(F.col("batch") < batch, F.col("batch")))
-        changes = attributed.groupBy("visitor_id").agg(F.max_by(row, F.when(now, F.col("batch"))).alias("after"), before.alias("before"))
-        moved = changes.where("after IS NOT NULL AND NOT after <=> before").select(F.explode(F.array_compact(F.array("after", "before"))).alias("row"))
-        days = moved.select(calendar_day("row.visit_date").alias("visit_date")).distinct()
-        funnel = daily_funnel(newest_rows(attributed, "visitor_id"))
-        self._append("funnel", among(funnel, "visit_date", days).unionByName(days, allowMissingColumns=True), batch)
+        attributed = self._stored("attribution").select(*counted, "batch").withColumn("visit_date", calendar_day("visit_date"))
+        funnel = daily_funnel(newest_rows(attributed.repartition("visitor_id"), "visitor_id")).persist()
+        try:
+            before = newest_days(self._stored("funnel").where(F.col("batch") < batch))
+            days = changed_days(before, funnel)
+            self._append("funnel", on_days(funnel, "visit_date", days).unionByName(days, allowMissingColumns=True), batch)
+        finally:
+            funnel.unpersist()
 
     def _refresh_mart(self, batch: int) -> None:
         """Rebuild the mart of the days whose funnel or spend changed."""
         now = F.col("batch") == batch
         days = self._stored("funnel").where(now).select("visit_date").union(self._stored("spend").where(now).select("campaign_date")).distinct()
-        mart = daily_cost_mart(among(self.table("funnel"), "visit_date", days), among(self.spend(), "campaign_date", days))
+        mart = daily_cost_mart(on_days(self.table("funnel"), "visit_date", days), on_days(self.spend(), "campaign_date", days))
         self._append("mart", mart.unionByName(days, allowMissingColumns=True), batch)
 
     def _raise_alerts(self, batch: int) -> None:

@@ -1,7 +1,7 @@
 """Stored reports that follow the raw tables as files arrive.
 
-``LiveReports.follow`` runs one streaming query.  Spark's state store holds the merged facts, and its checkpoint
-knows which files were read.  Every batch appends what it changed to plain Parquet tables, partitioned by batch number:
+``LiveReports.follow`` runs one streaming query, whose checkpoint knows which files were read.  Every batch is merged
+with what earlier ones stored, and appends what it changed to plain Parquet tables, partitioned by batch number:
 
 * tables by key (clicks, spend, visits, lead records, attribution) get the new row of each changed key;
 * tables by day (funnel, mart) get all rows of each changed day, and one row with only the day, which keeps
@@ -23,7 +23,7 @@ from adcredit.operators.attribution import with_first_leads
 from adcredit.operators.marts import daily_cost_mart, daily_funnel
 from adcredit.operators.spend import combine_platforms
 from adcredit.sources.schemas import ATTRIBUTION_SCHEMA, DAILY_MART_SCHEMA, LEADS_SCHEMA, UTM, table_schema
-from adcredit.streaming.facts import FAR, merged_facts
+from adcredit.streaming.facts import FAR, KEYS, found_facts, lead_records, merged_facts, newest_first
 
 TAGS = "utm_source string, utm_medium string, utm_campaign string"
 SCHEMAS = {
@@ -85,8 +85,8 @@ class LiveReports:
     def follow(self, streams: dict[str, DataFrame]) -> None:
         """Process all files that the streams have now, then stop.  A later call goes on with new files."""
         query = (
-            merged_facts(streams, self.kinds)
-            .writeStream.outputMode("update")
+            found_facts(streams, self.kinds)
+            .writeStream
             .foreachBatch(self._publish)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(availableNow=True)
@@ -108,13 +108,9 @@ class LiveReports:
     # -- one batch -------------------------------------------------------------------
 
     def _publish(self, changes: DataFrame, batch: int) -> None:
-        changes.persist()
-        try:
-            for kind in self.kinds:
-                changed = changes.where(F.col("kind") == kind).selectExpr(*FACT_COLUMNS[kind])
-                self._append(kind, changed.toDF(*SCHEMAS[kind].names), batch)
-        finally:
-            changes.unpersist()
+        for kind in self.kinds:
+            merged = merged_facts(kind, changes.where(F.col("kind") == kind), self._earlier(kind, batch))
+            self._append(kind, merged.selectExpr(*FACT_COLUMNS[kind]).toDF(*SCHEMAS[kind].names), batch)
         if self.attributes:
             self._attribute(batch)
             if "spend" in self.kinds:
@@ -122,6 +118,19 @@ class LiveReports:
         if "visitor_days" in self.kinds:
             self._raise_alerts(batch)
 
+    def _earlier(self, kind: str, batch: int) -> DataFrame | None:
+        """What the batches before this one stored of a kind, as facts again; None where a new fact changes no earlier one."""
+        if kind == "leads":
+            return None
+        stored = self._stored(kind).where(F.col("batch") < batch)
+        # The latest click and the current record stay the same however often older ones are merged with them.
+        if kind == "clicks":
+            return stored.select(F.col("visitor_id").alias("id"), F.when(is_paid("utm_medium"), newest_first()).alias("click"), "has_leads")
+        if kind == "records":
+            return lead_records(stored)
+        keys = SCHEMAS[kind].names[:-1]
+        return newest_rows(stored, *keys).toDF(*KEYS[kind], FACT_COLUMNS[kind][-1])
+
     def _attribute(self, batch: int) -> None:
         """Attribute the visitors with a new click or lead, and rebuild the funnel of the days that this changes.
 

@@ -13,7 +13,7 @@ from adcredit.operators.attribution import last_paid_click
 from adcredit.operators.marts import daily_cost_mart, daily_funnel
 from adcredit.operators.spend import daily_ad_spend
 from adcredit.operators.traffic import daily_visits_by_channel
-from adcredit.streaming.facts import table_stream
+from adcredit.streaming.facts import found_facts, merged_facts, table_stream
 from adcredit.streaming.reports import LiveReports
 from tests.fixtures import LEADS, SESSIONS, VK_ADS, YA_ADS, frames
 
@@ -89,6 +89,16 @@ def test_days_with_the_same_counts_are_not_rewritten(spark):
     assert reports._stored("mart").where("batch = 1").count() == 0
 
 
+def test_facts_are_merged_over_the_columns_of_their_kind(spark, capsys):
+    """Wide rows and needless sorts make large batches spill: sums need no sort, and clicks carry nothing of other kinds."""
+    facts = found_facts(frames(spark), ("clicks", "leads", "spend"))
+    merged = {kind: merged_facts(kind, facts.where(F.col("kind") == kind), None) for kind in ("clicks", "spend")}
+    assert merged["clicks"].columns == ["id", "click", "has_leads", "new"]
+    merged["spend"].explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_heavy_visitors_are_raised_once_with_final_counts(spark):
     root, found = tempfile.mkdtemp(prefix="adcredit-alerts-"), []
     for number, hours in enumerate([(0, 1), (5, 6), (10,)]):

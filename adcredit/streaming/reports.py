streaming_daily_funnel: store leads without reading the visits again

Symptom: every batch of a live report read all its new files once for each kind of fact, so the visits were read a second time only to find the leads.
Evidence: 374 thousand visits and 20 thousand leads made 1,273,036 rows read; the step that stores leads read 414,264 of them.
Fix: leads are stored by a streaming query of their own, and the clicks' query learns from the stored leads who left one. All reports with attribution share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 682 -> 644 s, shuffle 2.62 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.26 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 1999 -> 1870 s, shuffle 16.02 -> 16.04 GB, spill 0.00 -> 0.00 GB, read 19.97 -> 13.55 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 653 -> 607 s, shuffle 2.60 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.26 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -1,7 +1,8 @@
 """Stored reports that follow the raw tables as files arrive.
 
-``LiveReports.follow`` runs one streaming query, whose checkpoint knows which files were read.  Every batch is merged
-with what earlier ones stored, and appends what it changed to plain Parquet tables, partitioned by batch number:
+``LiveReports.follow`` runs a streaming query, whose checkpoint knows which files were read, and before it one for leads
+where visits are attributed to them.  Every batch is merged with what earlier ones stored, and appends what it changed to
+plain Parquet tables, partitioned by batch number:
 
 * tables by key (clicks, spend, visits, lead records, attribution) get the new row of each changed key;
 * tables by day (funnel, mart) get all rows of each changed day, and one row with only the day, which keeps
@@ -12,7 +13,8 @@ and nothing changes; nor is anything ever overwritten.  One query at a time may
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from adcredit.operators.attribution import with_first_leads
 from adcredit.operators.marts import daily_cost_mart, daily_funnel
 from adcredit.operators.spend import combine_platforms
 from adcredit.sources.schemas import ATTRIBUTION_SCHEMA, DAILY_MART_SCHEMA, LEADS_SCHEMA, UTM, table_schema
-from adcredit.streaming.facts import FAR, KEYS, found_facts, lead_records, merged_facts, newest_first
+from adcredit.streaming.facts import FAR, KEYS, found_facts, lead_records, merged_facts, newest_first, table_stream
 
 TAGS = "utm_source string, utm_medium string, utm_campaign string"
 SCHEMAS = {
@@ -84,15 +86,20 @@ class LiveReports:
 
     def follow(self, streams: dict[str, DataFrame]) -> None:
         """Process all files that the streams have now, then stop.  A later call goes on with new files."""
-        query = (
-            found_facts(streams, self.kinds)
-            .writeStream
-            .foreachBatch(self._publish)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        if not self.attributes:
+            return self._run(found_facts(streams, self.kinds), self._publish, "checkpoint")
+        # A query reads all its files again for each kind of fact.  Leads have a query of their own, which needs no visits.
+        # Clicks then learn from the stored leads who left one, so no visitor is attributed before the lead is there.
+        self._run(found_facts(streams, ["leads"]), partial(self._merge, "leads"), "checkpoint-leads")
+        stored = streams | {"leads": table_stream(self.spark, f"{self.root}/leads/batch=*", "leads")}
+        facts = found_facts(stored, ["clicks"])
+        if others := [kind for kind in self.kinds if kind not in ("clicks", "leads")]:
+            facts = facts.unionByName(found_facts(streams, others), allowMissingColumns=True)
+        self._run(facts, self._publish, "checkpoint")
+
+    def _run(self, facts: DataFrame, each_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+        writer = facts.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{self.root}/{checkpoint}")
+        writer.trigger(availableNow=True).start().awaitTermination()
 
     # -- stored tables ---------------------------------------------------------------
 
@@ -107,10 +114,14 @@ class LiveReports:
 
     # -- one batch -------------------------------------------------------------------
 
+    def _merge(self, kind: str, changes: DataFrame, batch: int) -> None:
+        merged = merged_facts(kind, changes.where(F.col("kind") == kind), self._earlier(kind, batch))
+        self._append(kind, merged.selectExpr(*FACT_COLUMNS[kind]).toDF(*SCHEMAS[kind].names), batch)
+
     def _publish(self, changes: DataFrame, batch: int) -> None:
         for kind in self.kinds:
-            merged = merged_facts(kind, changes.where(F.col("kind") == kind), self._earlier(kind, batch))
-            self._append(kind, merged.selectExpr(*FACT_COLUMNS[kind]).toDF(*SCHEMAS[kind].names), batch)
+            if not (self.attributes and kind == "leads"):
+                self._merge(kind, changes, batch)
         if self.attributes:
             self._attribute(batch)
             if "spend" in self.kinds:

@@ -7,6 +7,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from adcredit.operators.attribution import last_paid_click
@@ -79,6 +80,31 @@ def test_a_new_lead_brings_the_visitors_latest_click(spark):
     assert {(r.visitor_id, r.visit_date.day, r.lead_id) for r in reports.table("attribution").collect()} == {("v", 2, "7"), ("w", 1, None)}
 
 
+def test_leads_are_stored_without_reading_visits(spark, monkeypatch):
+    read, merge = {}, LiveReports._merge
+
+    def counted(self, kind, changes, batch):
+        read[kind] = changes.count()
+        merge(self, kind, changes, batch)
+
+    monkeypatch.setattr(LiveReports, "_merge", counted)
+    deliver(spark, tempfile.mkdtemp(prefix="adcredit-reads-"), 0, ("clicks", "leads"), sessions=SESSIONS, leads=LEADS)
+    assert read["leads"] == len(LEADS)
+
+
+def test_a_stop_after_leads_were_stored_loses_none(spark, monkeypatch):
+    root, kinds, day = tempfile.mkdtemp(prefix="adcredit-stop-"), ("clicks", "leads"), dt.datetime(2024, 3, 1)
+    deliver(spark, root, 0, kinds, sessions=[(visitor, day, "vk", "cpc", "a", None) for visitor in ("v", None)])
+    # Invented leads: one recorded twice, and one without a visitor.
+    leads = [("7", "v", day, 100, "won", 142)] * 2 + [("8", None, day, 50, None, 1)]
+    with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException):
+        stopped.setattr(LiveReports, "_publish", lambda *_: 1 / 0)
+        deliver(spark, root, 1, kinds, leads=leads)
+    reports = deliver(spark, root, 2, kinds)
+    assert {(r.visitor_id, r.lead_id) for r in reports.table("attribution").collect()} == {("v", "7"), (None, None)}
+    assert [(r.visitors_count, r.leads_count, r.revenue) for r in reports.table("funnel").collect()] == [(1, 1, 100)]
+
+
 def test_days_with_the_same_counts_are_not_rewritten(spark):
     root, kinds, day = tempfile.mkdtemp(prefix="adcredit-days-"), ("clicks", "leads", "spend"), dt.datetime(2024, 3, 1)
     # Invented records of one lead that differ only in the closing reason; the smaller one counts.

@@ -155,11 +155,13 @@ class LiveReports:
         counted = [column for column in ATTRIBUTION_SCHEMA.names if column not in ("created_at", "closing_reason")]
         attributed = self._stored("attribution").select(*counted, "batch").withColumn("visit_date", calendar_day("visit_date"))
         funnel = daily_funnel(newest_rows(attributed.repartition("visitor_id"), "visitor_id")).persist()
+        before = newest_days(self._stored("funnel").where(F.col("batch") < batch))
+        # Used twice below, and comparing all rows of the funnel takes a shuffle.  Days are few, so one partition holds them.
+        days = changed_days(before, funnel).coalesce(1).persist()
         try:
-            before = newest_days(self._stored("funnel").where(F.col("batch") < batch))
-            days = changed_days(before, funnel)
             self._append("funnel", on_days(funnel, "visit_date", days).unionByName(days, allowMissingColumns=True), batch)
         finally:
+            days.unpersist()
             funnel.unpersist()
 
     def _refresh_mart(self, batch: int) -> None:

@@ -115,6 +115,20 @@ def test_days_with_the_same_counts_are_not_rewritten(spark):
     assert reports._stored("mart").where("batch = 1").count() == 0
 
 
+def test_changed_days_are_found_once(spark, monkeypatch):
+    """The funnel's new rows and its changed days come from kept results, not from comparing the stored days for each."""
+    read, append, root = [], LiveReports._append, tempfile.mkdtemp(prefix="adcredit-once-")
+
+    def noted(self, name, rows, batch):
+        read.extend(rows.inputFiles() if name == "funnel" else [])
+        append(self, name, rows, batch)
+
+    monkeypatch.setattr(LiveReports, "_append", noted)
+    for number, visits in enumerate([SESSIONS[8:], SESSIONS[:8]]):
+        deliver(spark, root, number, ("clicks", "leads"), sessions=visits, leads=LEADS)
+    assert read == []
+
+
 def test_facts_are_merged_over_the_columns_of_their_kind(spark, capsys):
     """Wide rows and needless sorts make large batches spill: sums need no sort, and clicks carry nothing of other kinds."""
     facts = found_facts(frames(spark), ("clicks", "leads", "spend"))

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -108,9 +109,13 @@ class LiveReports:
         rows.write.mode("append").option("compression", "zstd").parquet(f"{self.root}/{name}/batch={batch}")
 
     def _stored(self, name: str) -> DataFrame:
-        # Appending nothing makes the folder if there is none yet.
-        self.spark.createDataFrame([], SCHEMAS[name]).write.mode("append").parquet(f"{self.root}/{name}")
-        return self.spark.read.schema(StructType([*SCHEMAS[name].fields, BATCH])).parquet(f"{self.root}/{name}")
+        reader = self.spark.read.schema(StructType([*SCHEMAS[name].fields, BATCH]))
+        try:
+            return reader.parquet(f"{self.root}/{name}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return reader.parquet()  # no batch has stored any rows yet
 
     # -- one batch -------------------------------------------------------------------
 

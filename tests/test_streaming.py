@@ -4,6 +4,7 @@ batch that runs twice."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -129,6 +130,14 @@ def test_changed_days_are_found_once(spark, monkeypatch):
     assert read == []
 
 
+def test_reading_a_report_writes_nothing(spark):
+    root = tempfile.mkdtemp(prefix="adcredit-reads-")
+    reports = LiveReports(spark, root, ("clicks", "leads", "spend"))
+    assert [reports.table(name).count() for name in ("attribution", "funnel", "mart")] == [0, 0, 0]
+    assert reports.spend().count() == 0
+    assert os.listdir(root) == []
+
+
 def test_facts_are_merged_over_the_columns_of_their_kind(spark, capsys):
     """Wide rows and needless sorts make large batches spill: sums need no sort, and clicks carry nothing of other kinds."""
     facts = found_facts(frames(spark), ("clicks", "leads", "spend"))
